@@ -82,8 +82,8 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
     ``raw`` must carry ``_row_id`` (see ``read_raw_trips(with_row_id=True)``). Values
     are shown after the default fill. Among rows equal after filling, the one with the
     smallest row id is kept and every other copy is a ``uniqueness`` reject; the
-    choice is made by an aggregation (map-side partial) and a join on the unique row
-    id, so a value repeated a billion times never gathers in one task.
+    choice is made by a hash aggregation (map-side partial) and an anti join on the
+    unique row id, so a value repeated a billion times never gathers in one task.
     """
     acc = q.passes(accuracy_predicate())
     complete = ~q.all_missing_predicate(raw, TRIP_COLUMNS)
@@ -93,15 +93,17 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
               .withColumn("reject_reason",
                           F.when(~F.col("_acc"), "accuracy").otherwise("completeness")))
     passing = filled.where(F.col("_acc") & F.col("_complete"))
-    first_copies = (passing.groupBy(*TRIP_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
-                    .select(ROW_ID, F.lit(True).alias("_first")))
-    later = (passing.join(first_copies, ROW_ID, "left")
-             .withColumn("reject_reason",
-                         F.when(F.col("_first").isNull(), "uniqueness")
-                          .when(~q.passes(window_predicate(start, end)), "timeliness")))
+    groups = passing.groupBy(*TRIP_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
+    # Every copy but the first of a set of equal rows; the anti join is on the unique
+    # row id, so it has no hot key however often a row repeats.
+    later_copies = (passing.join(groups.select(ROW_ID), ROW_ID, "left_anti")
+                    .withColumn("reject_reason", F.lit("uniqueness")))
+    # First copies outside the period: the group keys are the row values themselves.
+    untimely = (groups.where(~q.passes(window_predicate(start, end)))
+                .withColumn("reject_reason", F.lit("timeliness")))
     columns = [*TRIP_COLUMNS, "reject_reason"]
-    return union_all(failed.select(*columns),
-                     later.where(F.col("reject_reason").isNotNull()).select(*columns))
+    return union_all(failed.select(*columns), later_copies.select(*columns),
+                     untimely.select(*columns))
 
 
 def out_of_window_trips_by_month(raw: DataFrame, start: str = PERIOD_START,

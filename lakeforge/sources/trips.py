@@ -66,19 +66,19 @@ def read_raw_trips(spark: SparkSession, path: str | list[str], fmt: str = "parqu
     """Read raw trip records with the declared schema bound by position.
 
     ``fmt`` is ``parquet`` (landed tables) or ``csv`` (the raw files with a header
-    line). With ``with_row_id`` each Parquet row also carries ``_row_id``, a struct of
-    its file and row index: unique, stable across task retries and free to compute,
-    which lets jobs single out one copy among equal rows without a window. ``keep``
+    line). With ``with_row_id`` each row also carries ``_row_id``, a unique bigint
+    assigned at the scan (partition index and position). File scans split their input
+    the same way every time, so the id of a row is the same in every branch of a plan
+    and on every task retry; it lets jobs single out one copy among equal rows with a
+    hash aggregate instead of a window. ``keep``
     names further source columns (such as ``source_file``) to carry along unchanged.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "csv":
-        if with_row_id:
-            raise ValueError("row ids need a Parquet source; land the CSV as Parquet first")
-        return spark.read.csv(paths, schema=TRIP_SCHEMA, header=True, mode="PERMISSIVE")
-    raw = spark.read.format(fmt).load(paths if len(paths) > 1 else paths[0])
+        raw = spark.read.csv(paths, schema=TRIP_SCHEMA, header=True, mode="PERMISSIVE")
+    else:
+        raw = spark.read.format(fmt).load(paths if len(paths) > 1 else paths[0])
     extra = [F.col(f"`{c}`") for c in keep]
     if with_row_id:
-        extra.append(F.struct(F.col("_metadata.file_path").alias("file"),
-                              F.col("_metadata.row_index").alias("row")).alias(ROW_ID))
+        extra.append(F.monotonically_increasing_id().alias(ROW_ID))
     return raw.select(*_bound_columns(raw), *extra)
