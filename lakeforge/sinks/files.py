@@ -8,6 +8,7 @@ before anything is deleted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,11 +39,20 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def _scheme_and_path(uri: str) -> tuple[str, str]:
+    parsed = urlparse(uri)
+    return parsed.scheme or "file", unquote(parsed.path).rstrip("/")
+
+
 def refuse_own_input(df: DataFrame, target: str) -> None:
-    """Raise when ``target`` holds (or is) a file that ``df`` reads."""
-    root = qualify(df.sparkSession, target)
+    """Raise when ``target`` holds (or is) a file that ``df`` reads.
+
+    Works on the file list of the plan's scans (metadata only, nothing is read).
+    """
+    scheme, root = _scheme_and_path(qualify(df.sparkSession, target))
     for source in df.inputFiles():
-        if source == root or source.startswith(root + "/"):
+        src_scheme, src_path = _scheme_and_path(source)
+        if src_scheme == scheme and (src_path == root or src_path.startswith(root + "/")):
             raise ValueError(f"refusing to overwrite {target}: the job reads {source} from it")
 
 
