@@ -152,3 +152,27 @@ def test_managed_and_external_table_lifecycle(spark, folder):
     other = os.path.join(folder, "other")
     spark.range(1).write.parquet(other)
     assert catalog.register_external_table(spark, registered, other).count() == 4
+
+
+def test_file_inventory_lists_data_files(spark, folder):
+    from lakeforge.plans.lake import folder_summary
+    from lakeforge.sources.listing import read_file_inventory
+    spark.range(10).write.parquet(os.path.join(folder, "facts"))
+    _write(folder, ".hidden", "x")
+    listing = read_file_inventory(spark, folder)
+    paths = [r.path for r in listing.collect()]
+    assert paths and all(p.startswith("facts/part-") for p in paths)
+    summary = folder_summary(listing).collect()
+    assert [(r.folder, r.files) for r in summary] == [("facts/", len(paths))]
+
+
+def test_python_function_as_map_and_filter(spark):
+    from pyspark.sql.types import StringType
+
+    from lakeforge.functions.python import python_filter, python_map
+    from lakeforge.functions.text import first_char
+    words = spark.createDataFrame([("John",), ("Anna",), (None,), ("",)], "w string")
+    mapped = words.select(python_map(lambda w: w[:1], StringType())(F.col("w")).alias("a"),
+                          first_char("w").alias("b")).collect()
+    assert all(r.a == r.b for r in mapped)
+    assert [r.w for r in python_filter(words, "w", lambda w: w.startswith("J")).collect()] == ["John"]
