@@ -106,6 +106,23 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
                      untimely.select(*columns))
 
 
+def trip_reject_counts(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Rows the cleaning removes, per first failed rule, in rule order, from one pass.
+
+    The counts of ``trip_rejects`` without materializing a row: rule failures are
+    summed from flags and uniqueness rejects are copies minus distinct rows, both
+    from the same single aggregation as the audit. Law: rejected rows plus the
+    cleaned rows equal the input rows.
+    """
+    audit = trip_quality_audit(raw, start, end)
+    reasons = {"accuracy": 1, "completeness_drop": 2, "uniqueness": 4, "timeliness": 5}
+    removed = audit.where(F.col("stage").isin(list(reasons)))
+    reason = (F.when(F.col("stage") == "completeness_drop", F.lit("completeness"))
+              .otherwise(F.col("stage")))
+    return removed.select(F.col("stage_no").alias("rule_no"), reason.alias("reject_reason"),
+                          (F.col("rows_before") - F.col("rows_after")).alias("rows"))
+
+
 def out_of_window_trips_by_month(raw: DataFrame, start: str = PERIOD_START,
                                  end: str = PERIOD_END) -> DataFrame:
     """Cleaned-but-untimely trips by pickup year, month and the side of the period missed."""
@@ -206,6 +223,10 @@ def trip_rejects_quarantine_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(target)
 
 
+def trip_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_reject_counts(_raw(spark, tables_dir))
+
+
 def out_of_window_trips_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out_of_window_trips_by_month(_raw(spark, tables_dir))
 
@@ -327,3 +348,11 @@ FROM (VALUES {", ".join(f"({x})" for x in DEFAULT_LOCATION_LIST)}) AS l(location
 """
 
 RAW_TRIP_COUNT_SQL = "SELECT count(*) AS rows FROM taxi_trips"
+
+TRIP_REJECT_COUNTS_SQL = f"""
+WITH audit AS ({TRIP_QUALITY_AUDIT_SQL})
+SELECT stage_no AS rule_no,
+       CASE WHEN stage = 'completeness_drop' THEN 'completeness' ELSE stage END AS reject_reason,
+       rows_before - rows_after AS rows
+FROM audit WHERE stage IN ('accuracy', 'completeness_drop', 'uniqueness', 'timeliness')
+"""

@@ -193,6 +193,18 @@ def location_trip_lookup(fact: DataFrame, location_id: int = 1, view: str = FACT
     return fact.sparkSession.sql(question, args={"view": view, "location": location_id})
 
 
+def weekday_hourly_revenue(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per ISO day of week (1 Monday .. 7 Sunday) and hour of pickup.
+
+    A demand grid of at most 7 x 24 rows, whatever the size of the fact: the partial
+    aggregation leaves each task with at most 168 rows to shuffle.
+    """
+    return (fact.where(F.col("PickupTime").isNotNull())
+            .groupBy((F.weekday("PickupTime") + 1).alias("pickup_weekday"),
+                     F.hour("PickupTime").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), exact_sum("TotalAmount").alias("total")))
+
+
 # Jobs over the landed tables of ``tables_dir``.
 
 def daily_revenue_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +272,10 @@ def approx_daily_distinct_zones_job(spark: SparkSession, tables_dir: str) -> Dat
     return approx_daily_distinct_zones(read_trip_fact(spark, tables_dir))
 
 
+def weekday_hourly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekday_hourly_revenue(read_trip_fact(spark, tables_dir))
+
+
 def location_trip_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return location_trip_lookup(read_trip_fact(spark, tables_dir))
 
@@ -355,3 +371,8 @@ SELECT LocationID, count(*) AS copies,
        list_sort(list(DISTINCT Zone) FILTER (WHERE Zone IS NOT NULL)) AS zones
 FROM taxi_zones GROUP BY LocationID HAVING count(*) > 1
 """
+
+WEEKDAY_HOURLY_REVENUE_SQL = f"""{_WITH_FACT}
+SELECT CAST(isodow(PickupTime) AS INT) AS pickup_weekday, CAST(hour(PickupTime) AS INT) AS pickup_hour,
+       count(*) AS trips, {_EXACT_TOTAL} AS total
+FROM fact WHERE PickupTime IS NOT NULL GROUP BY 1, 2"""

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.plans.trip_fact import FACT_COLUMNS, read_trip_fact
+from lakeforge.plans.trip_fact import FACT_COLUMNS, build_trip_fact, read_trip_fact
 from lakeforge.session import scratch_path
 from lakeforge.sinks import catalog
 from lakeforge.sinks.files import read_csv_back, write_csv, write_parquet
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import read_raw_trips
-from lakeforge.plans.trip_fact import build_trip_fact
 
 DEFAULT_DATABASE = "taxi_service_warehouse"
 MANAGED_TABLE = "fact_green_taxi_trip_data_managed"

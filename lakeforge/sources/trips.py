@@ -70,8 +70,8 @@ def read_raw_trips(spark: SparkSession, path: str | list[str], fmt: str = "parqu
     assigned at the scan (partition index and position). File scans split their input
     the same way every time, so the id of a row is the same in every branch of a plan
     and on every task retry; it lets jobs single out one copy among equal rows with a
-    hash aggregate instead of a window. ``keep``
-    names further source columns (such as ``source_file``) to carry along unchanged.
+    hash aggregate instead of a window. ``keep`` names further source columns (such as
+    ``source_file``) to carry along unchanged.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "csv":

@@ -19,6 +19,8 @@ CASES = [
     (trip_quality.out_of_window_trips_by_month_job, trip_quality.OUT_OF_WINDOW_TRIPS_BY_MONTH_SQL),
     (trip_quality.trip_file_audit_job, trip_quality.TRIP_FILE_AUDIT_SQL),
     (trip_quality.trip_quality_audit_job, trip_quality.TRIP_QUALITY_AUDIT_SQL),
+    (trip_quality.trip_reject_counts_job, trip_quality.TRIP_REJECT_COUNTS_SQL),
+    (trip_reports.weekday_hourly_revenue_job, trip_reports.WEEKDAY_HOURLY_REVENUE_SQL),
     (trip_quality.trip_partition_profile_job, trip_quality.TRIP_PARTITION_PROFILE_SQL),
     (trip_quality.location_visits_union_job, trip_quality.LOCATION_VISITS_UNION_SQL),
     (trip_quality.location_list_trip_counts_job, trip_quality.LOCATION_LIST_TRIP_COUNTS_SQL),

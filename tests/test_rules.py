@@ -144,3 +144,12 @@ def test_time_bounds_reach_the_scan(spark, sf_dir):
     plan = trip_fact.trip_fact_build_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "lpep_pickup_datetime" in plan.split("PushedFilters")[1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reject_counts_match_the_quarantine(spark, sf_dir):
+    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet", with_row_id=True)
+    per_reason = trip_quality.trip_rejects(raw).groupBy("reject_reason").count().collect()
+    listed = {r.reject_reason: r["count"] for r in per_reason}
+    counts = trip_quality.trip_reject_counts(raw.drop("_row_id")).collect()
+    counted = {r.reject_reason: r.rows for r in counts}
+    assert {k: v for k, v in counted.items() if v} == listed
