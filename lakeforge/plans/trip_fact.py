@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.time import date_parts, duration_minutes, ntz_literal
 from lakeforge.operators import quality as q
+from lakeforge.session import scratch_path
 from lakeforge.sinks.files import write_parquet
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, read_raw_trips
@@ -119,9 +120,15 @@ def run_trip_fact_build(spark: SparkSession, input_path: str, output_path: str,
     return spark.read.parquet(output_path)
 
 
-def trip_fact_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip fact over ``taxi_trips`` (lazy; nothing is written)."""
-    return read_trip_fact(spark, tables_dir)
+def trip_fact_build_job(spark: SparkSession, tables_dir: str,
+                        output_path: str | None = None) -> DataFrame:
+    """Build the trip fact from ``taxi_trips`` and publish it as a Parquet folder.
+
+    The folder is ``output_path`` or a fresh one in the shared scratch area; returns
+    the published fact read back.
+    """
+    return run_trip_fact_build(spark, table_path(tables_dir, "taxi_trips"),
+                               output_path or scratch_path(spark, "facts/trip_fact"))
 
 
 def trips_clean_chain_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_text_lines_keep_numbers_and_carriage_returns(spark, folder):
 
 
 def _fact(spark, sf_dir):
-    return trip_fact.trip_fact_build_job(spark, sf_dir)
+    return trip_fact.read_trip_fact(spark, sf_dir)
 
 
 def test_csv_round_trip_keeps_microseconds(spark, folder):

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from lakeforge.plans import employees, landing, trip_fact, trip_reports
-from lakeforge.sources.trips import TRIP_COLUMNS
+from lakeforge.functions.delimited import split_fields, strip_line_break, surely_readable
+from lakeforge.sources.trips import TRIP_COLUMNS, TRIP_FIELDS
 
 HEADER = ",".join(["VendorID", *TRIP_COLUMNS[1:]])
 GOOD = "2,2019-11-05 10:00:00,2019-11-05 10:20:00,N,1,74,42,1,2.5,12,0.5,0.5,1,0,,0.3,14.3,1,1"
@@ -36,6 +37,34 @@ def test_parse_failures_reasons(spark):
     assert rows[12].field_count == 2
 
 
+def _full_verdict_failing(lines):
+    fields = F.transform(F.array(split_fields(F.col("line"))),
+                         lambda fs: landing._verdict(fs, TRIP_FIELDS))
+    return lines.select("line", F.get(fields, 0)["failing"].alias("failing"))
+
+
+def test_sure_lines_never_fail_the_full_check(spark, data_root):
+    # Made-up lines at the edges of the fast pattern: day 28 and 29, nine and ten
+    # digit ints, bare and signed decimals, an impossible date, a quoted field.
+    edge = [GOOD, GOOD.replace("2019-11-05 10:00:00", "2019-02-28 23:59:59.123456", 1),
+            GOOD.replace("2019-11-05 10:00:00", "2019-02-29 10:00:00", 1),
+            GOOD.replace("2019-11-05 10:00:00", "2019-02-30 10:00:00", 1),
+            GOOD.replace(",74,", ",123456789,"), GOOD.replace(",74,", ",9999999999,"),
+            GOOD.replace(",2.5,", ",.5,"), GOOD.replace(",2.5,", ",-2.,"),
+            GOOD.replace(",2.5,", ",1e3,"), GOOD.replace(",N,", ',"N",'), GOOD + ","]
+    lines = lines_frame(spark, edge).select("line")
+    for sf in ("sf0.01", "odd"):
+        lines = lines.unionByName(landing.landing_trip_lines(
+            spark.read.parquet(f"{data_root}/{sf}/raw_lines.parquet")).select("line"))
+    text = lines.select(strip_line_break(F.col("line")).alias("line"))
+    sure = text.where(surely_readable(F.col("line"), [d for _, d in TRIP_FIELDS]))
+    assert sure.count() > 0
+    assert _full_verdict_failing(sure).where("failing").count() == 0
+    flagged = {r.line for r in landing.parse_failures(lines_frame(spark, ["h", *edge])).collect()}
+    assert flagged == {r.line for r in _full_verdict_failing(
+        lines_frame(spark, edge)).where("failing").collect()}
+
+
 def test_header_check_and_shapes(spark):
     texts = [HEADER + "\r", GOOD, "", HEADER + "\r", GOOD]
     lines = lines_frame(spark, texts).unionByName(lines_frame(spark, ["a,b", GOOD], "landing/trips/b.csv"))
@@ -81,7 +110,7 @@ def test_employee_extremes(spark):
 
 
 def test_quantiles_within_rank_error(spark, sf_dir):
-    fact = trip_fact.trip_fact_build_job(spark, sf_dir)
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
     values = sorted(r.TripDistance for r in fact.select("TripDistance").collect()
                     if r.TripDistance is not None and not math.isnan(r.TripDistance))
     n = len(values)
@@ -93,7 +122,7 @@ def test_quantiles_within_rank_error(spark, sf_dir):
 
 
 def test_distinct_zone_estimates(spark, sf_dir):
-    fact = trip_fact.trip_fact_build_job(spark, sf_dir)
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
     exact = {(r.TripYear, r.TripMonth, r.TripDay): r.n for r in fact.groupBy(*trip_reports.DATE_KEYS)
              .agg(F.countDistinct("PickupLocationId").alias("n")).collect()}
     approx = trip_reports.approx_daily_distinct_zones(fact).collect()
@@ -104,7 +133,7 @@ def test_distinct_zone_estimates(spark, sf_dir):
 
 
 def test_lookup_view_is_replaced(spark, sf_dir):
-    fact = trip_fact.trip_fact_build_job(spark, sf_dir)
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
     trip_reports.location_trip_lookup(fact.limit(0), 1)
     rows = trip_reports.location_trip_lookup(fact, 1)
     assert rows.columns == ["PassengerCount", "PickupTime"]

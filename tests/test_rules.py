@@ -96,7 +96,7 @@ def test_shared_trip_type_and_date_parts(spark):
 
 
 def test_fact_columns_and_types(spark, sf_dir):
-    fact = trip_fact.trip_fact_build_job(spark, sf_dir)
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
     assert fact.columns == trip_fact.FACT_COLUMNS
     assert dict(fact.dtypes)["PickupTime"] == "timestamp_ntz"
 
@@ -114,7 +114,7 @@ def test_audit_laws(spark, sf_dir):
     for prev, cur in zip(rows, rows[1:]):
         assert cur.rows_before == prev.rows_after
     assert all(r.rows_after <= r.rows_before for r in rows)
-    assert rows[-1].rows_after == trip_fact.trip_fact_build_job(spark, sf_dir).count()
+    assert rows[-1].rows_after == trip_fact.read_trip_fact(spark, sf_dir).count()
 
 
 def test_rejects_and_clean_rows_add_up(spark, sf_dir):
@@ -141,7 +141,7 @@ def test_bound_by_position_with_bad_values(spark):
 
 
 def test_time_bounds_reach_the_scan(spark, sf_dir):
-    plan = trip_fact.trip_fact_build_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = trip_fact.read_trip_fact(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "lpep_pickup_datetime" in plan.split("PushedFilters")[1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -153,3 +153,11 @@ def test_reject_counts_match_the_quarantine(spark, sf_dir):
     counts = trip_quality.trip_reject_counts(raw.drop("_row_id")).collect()
     counted = {r.reject_reason: r.rows for r in counts}
     assert {k: v for k, v in counted.items() if v} == listed
+
+
+def test_fact_build_publishes_one_copy_on_rerun(spark, sf_dir, tmp_path):
+    target = str(tmp_path / "fact")
+    first = trip_fact.trip_fact_build_job(spark, sf_dir, target).count()
+    again = trip_fact.trip_fact_build_job(spark, sf_dir, target)
+    assert again.count() == first == trip_fact.read_trip_fact(spark, sf_dir).count()
+    assert again.columns == trip_fact.FACT_COLUMNS
