@@ -56,6 +56,33 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+# Most copies of one row that a single task writes when rows are repeated.
+REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times (no row when ``times`` is below 1).
+
+    A row wanting many copies is first cut into chunks of at most ``chunk`` copies;
+    the chunk rows, few and small, are spread over tasks by a rebalance and only then
+    expanded. A row repeated billions of times is therefore written by many tasks,
+    each producing at most ``chunk`` copies of it.
+    """
+    n = times.cast("bigint")
+    # A row wanting no copy gets an empty list of chunks instead of a filter: a filter
+    # on an aggregated column makes the optimizer re-derive every constraint of the
+    # aggregate's input, which for wide rows takes longer than the query itself.
+    chunks = F.when(n >= 1, F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk)))
+    cut = df.select("*", n.alias("_times"),
+                    F.explode(F.coalesce(chunks, F.array().cast("array<bigint>"))).alias("_chunk"))
+    sized = cut.withColumn("_copies", F.least(F.lit(chunk).cast("bigint"),
+                                              F.col("_times") - F.col("_chunk") * chunk))
+    spread = sized.hint("rebalance")
+    expanded = spread.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
+                             .alias("_copy"))
+    return expanded.drop("_times", "_chunk", "_copies", "_copy")
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate inputs by column name, keeping duplicates (no shuffle)."""
     out = dfs[0]

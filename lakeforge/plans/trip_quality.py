@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.time import ntz_literal
 from lakeforge.operators import quality as q
-from lakeforge.operators.relational import union_all
+from lakeforge.operators.relational import repeat_rows, union_all
 from lakeforge.plans.trip_fact import (_ALL_MISSING_SQL, _FILLED_FIELD_LIST, _TRIP_FIELD_LIST,
                                        _WINDOW_SQL, FILL_DEFAULTS, PERIOD_END, PERIOD_START,
                                        accuracy_predicate, trip_rules, window_predicate)
 from lakeforge.session import scratch_path
 from lakeforge.sinks.files import write_parquet
 from lakeforge.sources.tables import table_path
-from lakeforge.sources.trips import ROW_ID, TRIP_COLUMNS, read_raw_trips
+from lakeforge.sources.trips import TRIP_COLUMNS, read_raw_trips
 
 AUDIT_STAGES = ["raw", "accuracy", "completeness_drop", "completeness_fill",
                 "uniqueness", "timeliness"]
@@ -31,6 +31,18 @@ def _filled(column: str):
     return F.coalesce(F.col(column), F.lit(default)) if default is not None else F.col(column)
 
 
+def _filled_column(column: str):
+    """``column`` after the default fill, for a projection.
+
+    Only filled columns get an alias. The optimizer copies every constraint that
+    mentions an aliased expression once per alias, so aliasing all 19 fields under a
+    constraint that names all of them (the completeness rule) would multiply the
+    constraints to about 2^19 and take longer to plan than the data takes to scan.
+    """
+    filled = {k.lower() for k in FILL_DEFAULTS}
+    return _filled(column).alias(column) if column.lower() in filled else F.col(column)
+
+
 def trip_quality_audit(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Rows before and after each cleaning rule, in rule order, from one pass.
 
@@ -79,31 +91,30 @@ def trip_quality_audit(raw: DataFrame, start: str = PERIOD_START, end: str = PER
 def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Raw rows the cleaning removes, each with the first rule it fails.
 
-    ``raw`` must carry ``_row_id`` (see ``read_raw_trips(with_row_id=True)``). Values
-    are shown after the default fill. Among rows equal after filling, the one with the
-    smallest row id is kept and every other copy is a ``uniqueness`` reject; the
-    choice is made by a hash aggregation (map-side partial) and an anti join on the
-    unique row id, so a value repeated a billion times never gathers in one task.
+    Values are shown after the default fill. Rows equal after filling are counted in
+    one hash aggregation (partial in every task, so a heavily repeated row shuffles as
+    one row per task); every copy but one is a ``uniqueness`` reject. Copies are equal
+    in every returned field, so the rejects are emitted from the counted group itself,
+    which needs no second pass over the rows and no way of telling copies apart; the
+    expansion is spread over tasks (``repeat_rows``). The one kept copy of a group is a
+    ``timeliness`` reject when it falls outside the period.
     """
     acc = q.passes(accuracy_predicate())
-    complete = ~q.all_missing_predicate(raw, TRIP_COLUMNS)
-    filled = raw.select(*[_filled(c).alias(c) for c in TRIP_COLUMNS], ROW_ID,
-                        acc.alias("_acc"), complete.alias("_complete"))
-    failed = (filled.where(~(F.col("_acc") & F.col("_complete")))
-              .withColumn("reject_reason",
-                          F.when(~F.col("_acc"), "accuracy").otherwise("completeness")))
-    passing = filled.where(F.col("_acc") & F.col("_complete"))
-    groups = passing.groupBy(*TRIP_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID))
-    # Every copy but the first of a set of equal rows; the anti join is on the unique
-    # row id, so it has no hot key however often a row repeats.
-    later_copies = (passing.join(groups.select(ROW_ID), ROW_ID, "left_anti")
+
+    def filled(rows: DataFrame, reason: str | None = None) -> DataFrame:
+        values = [_filled_column(c) for c in TRIP_COLUMNS]
+        return rows.select(*values, F.lit(reason).alias("reject_reason")) if reason else rows.select(*values)
+
+    inaccurate = filled(raw.where(~acc), "accuracy")
+    empty = filled(raw.where(acc & q.all_missing_predicate(raw, TRIP_COLUMNS)), "completeness")
+    passing = filled(q.drop_all_missing(raw.where(acc), TRIP_COLUMNS))
+    groups = passing.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    later_copies = (repeat_rows(groups, F.col("_copies") - 1)
                     .withColumn("reject_reason", F.lit("uniqueness")))
-    # First copies outside the period: the group keys are the row values themselves.
     untimely = (groups.where(~q.passes(window_predicate(start, end)))
                 .withColumn("reject_reason", F.lit("timeliness")))
     columns = [*TRIP_COLUMNS, "reject_reason"]
-    return union_all(failed.select(*columns), later_copies.select(*columns),
-                     untimely.select(*columns))
+    return union_all(inaccurate, empty, later_copies.select(*columns), untimely.select(*columns))
 
 
 def trip_reject_counts(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
@@ -219,7 +230,7 @@ def trip_rejects_quarantine_job(spark: SparkSession, tables_dir: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """Write the rejects to a Parquet quarantine folder and return it read back."""
     target = quarantine_path or scratch_path(spark, "quarantine/trip_rejects")
-    write_parquet(trip_rejects(_raw(spark, tables_dir, with_row_id=True)), target)
+    write_parquet(trip_rejects(_raw(spark, tables_dir)), target)
     return spark.read.parquet(target)
 
 

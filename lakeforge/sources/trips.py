@@ -36,9 +36,6 @@ _TYPES = {"int": IntegerType(), "double": DoubleType(), "string": StringType(),
           "timestamp_ntz": TimestampNTZType()}
 TRIP_SCHEMA: StructType = StructType([StructField(name, _TYPES[dtype]) for name, dtype in TRIP_FIELDS])
 
-ROW_ID = "_row_id"
-
-
 def _bound_columns(df: DataFrame) -> list[Column]:
     if len(df.columns) < len(TRIP_FIELDS):
         raise ValueError(f"expected at least {len(TRIP_FIELDS)} columns, got {len(df.columns)}")
@@ -46,8 +43,13 @@ def _bound_columns(df: DataFrame) -> list[Column]:
     for source, (name, dtype) in zip(df.columns, TRIP_FIELDS):
         col = F.col(f"`{source}`")
         if df.schema[source].dataType.simpleString() != dtype:
-            col = col.try_cast(dtype)
-        exprs.append(col.alias(name))
+            exprs.append(col.try_cast(dtype).alias(name))
+        elif source != name:
+            exprs.append(col.alias(name))
+        else:
+            # No alias when nothing changes: the optimizer copies constraints once per
+            # alias, and constraints naming all 19 fields would multiply.
+            exprs.append(col)
     return exprs
 
 
@@ -62,23 +64,16 @@ def bind_trip_fields(df: DataFrame) -> DataFrame:
 
 
 def read_raw_trips(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
-                   with_row_id: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Read raw trip records with the declared schema bound by position.
 
     ``fmt`` is ``parquet`` (landed tables) or ``csv`` (the raw files with a header
-    line). With ``with_row_id`` each row also carries ``_row_id``, a unique bigint
-    assigned at the scan (partition index and position). File scans split their input
-    the same way every time, so the id of a row is the same in every branch of a plan
-    and on every task retry; it lets jobs single out one copy among equal rows with a
-    hash aggregate instead of a window. ``keep`` names further source columns (such as
-    ``source_file``) to carry along unchanged.
+    line). ``keep`` names further source columns (such as ``source_file``) to carry
+    along unchanged.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "csv":
         raw = spark.read.csv(paths, schema=TRIP_SCHEMA, header=True, mode="PERMISSIVE")
     else:
         raw = spark.read.format(fmt).load(paths if len(paths) > 1 else paths[0])
-    extra = [F.col(f"`{c}`") for c in keep]
-    if with_row_id:
-        extra.append(F.monotonically_increasing_id().alias(ROW_ID))
-    return raw.select(*_bound_columns(raw), *extra)
+    return raw.select(*_bound_columns(raw), *[F.col(f"`{c}`") for c in keep])

@@ -118,7 +118,7 @@ def test_audit_laws(spark, sf_dir):
 
 
 def test_rejects_and_clean_rows_add_up(spark, sf_dir):
-    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet", with_row_id=True)
+    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet")
     rejects = trip_quality.trip_rejects(raw).count()
     clean = trip_fact.trips_clean_chain_job(spark, sf_dir).count()
     assert rejects + clean == raw.count()
@@ -127,7 +127,7 @@ def test_rejects_and_clean_rows_add_up(spark, sf_dir):
 def test_reject_copies_of_a_repeated_row(spark):
     rows = [trip()] * 5 + [trip(passenger_count=0)] + [trip(lpep_pickup_datetime=dt.datetime(2019, 12, 2),
                                                             lpep_dropoff_datetime=dt.datetime(2019, 12, 2, 1))] * 2
-    raw = frame(spark, rows).withColumn("_row_id", F.monotonically_increasing_id())
+    raw = frame(spark, rows)
     reasons = sorted(r.reject_reason for r in trip_quality.trip_rejects(raw).collect())
     assert reasons == ["accuracy"] + ["timeliness"] + ["uniqueness"] * 5
 
@@ -147,10 +147,10 @@ def test_time_bounds_reach_the_scan(spark, sf_dir):
 
 
 def test_reject_counts_match_the_quarantine(spark, sf_dir):
-    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet", with_row_id=True)
+    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet")
     per_reason = trip_quality.trip_rejects(raw).groupBy("reject_reason").count().collect()
     listed = {r.reject_reason: r["count"] for r in per_reason}
-    counts = trip_quality.trip_reject_counts(raw.drop("_row_id")).collect()
+    counts = trip_quality.trip_reject_counts(raw).collect()
     counted = {r.reject_reason: r.rows for r in counts}
     assert {k: v for k, v in counted.items() if v} == listed
 
@@ -161,3 +161,12 @@ def test_fact_build_publishes_one_copy_on_rerun(spark, sf_dir, tmp_path):
     again = trip_fact.trip_fact_build_job(spark, sf_dir, target)
     assert again.count() == first == trip_fact.read_trip_fact(spark, sf_dir).count()
     assert again.columns == trip_fact.FACT_COLUMNS
+
+
+def test_repeat_rows_in_chunks(spark):
+    from lakeforge.operators.relational import repeat_rows
+    wants = spark.createDataFrame([(1, 7), (2, 0), (3, 1), (4, None), (5, 3), (6, -2)],
+                                  "k int, n int")
+    got = repeat_rows(wants, F.col("n"), chunk=3).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {1: 7, 3: 1, 5: 3}
+    assert repeat_rows(wants, F.col("n"), chunk=3).columns == ["k", "n"]
