@@ -134,6 +134,42 @@ def trip_reject_counts(raw: DataFrame, start: str = PERIOD_START, end: str = PER
                           (F.col("rows_before") - F.col("rows_after")).alias("rows"))
 
 
+def trip_file_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Per source file: rows received, rows each cleaning rule removes, rows kept.
+
+    ``raw`` carries the 19 trip fields and ``source_file``. Reasons follow the rule
+    order as in ``trip_rejects``. Among rows equal after filling, the kept copy is
+    credited to the first of their files in name order (any copy of that file); the
+    other copies are uniqueness rejects of the files they came in. So, per file,
+    ``raw_rows`` equals the four reject counts plus ``clean_rows``, and summed over
+    files each count equals ``trip_reject_counts``.
+
+    Two aggregations and no join of rows: one per file over flags, and one over the
+    filled row (partial in every task) taking the first file of each set of equal
+    rows; that one is folded per file before it meets the first.
+    """
+    acc = q.passes(accuracy_predicate())
+    passing = q.drop_all_missing(raw.where(acc), TRIP_COLUMNS)
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(~acc, 1)).alias("accuracy_rejects"),
+        F.count(F.when(acc & q.all_missing_predicate(raw, TRIP_COLUMNS), 1))
+         .alias("completeness_rejects"))
+    passing_per_file = passing.groupBy("source_file").agg(F.count(F.lit(1)).alias("_passing"))
+    firsts = (passing.select(*[_filled_column(c) for c in TRIP_COLUMNS], "source_file")
+              .groupBy(*TRIP_COLUMNS).agg(F.min("source_file").alias("source_file")))
+    kept = firsts.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_kept"),
+        F.count(F.when(q.passes(window_predicate(start, end)), 1)).alias("clean_rows"))
+    joined = per_file.join(passing_per_file, "source_file", "left").join(kept, "source_file", "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "source_file", "raw_rows", "accuracy_rejects", "completeness_rejects",
+        (F.coalesce("_passing", zero) - F.coalesce("_kept", zero)).alias("uniqueness_rejects"),
+        (F.coalesce("_kept", zero) - F.coalesce("clean_rows", zero)).alias("timeliness_rejects"),
+        F.coalesce("clean_rows", zero).alias("clean_rows"))
+
+
 def out_of_window_trips_by_month(raw: DataFrame, start: str = PERIOD_START,
                                  end: str = PERIOD_END) -> DataFrame:
     """Cleaned-but-untimely trips by pickup year, month and the side of the period missed."""
@@ -238,6 +274,10 @@ def trip_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_reject_counts(_raw(spark, tables_dir))
 
 
+def trip_file_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_file_rejects(_raw(spark, tables_dir, keep=("source_file",)))
+
+
 def out_of_window_trips_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out_of_window_trips_by_month(_raw(spark, tables_dir))
 
@@ -367,3 +407,28 @@ SELECT stage_no AS rule_no,
        rows_before - rows_after AS rows
 FROM audit WHERE stage IN ('accuracy', 'completeness_drop', 'uniqueness', 'timeliness')
 """
+
+TRIP_FILE_REJECTS_SQL = f"""
+WITH flagged AS (
+  SELECT source_file, {_FILLED_FIELD_LIST}, {_ACCURATE_SQL} AS acc,
+         NOT ({_ALL_MISSING_SQL}) AS complete
+  FROM taxi_trips
+), per_file AS (
+  SELECT source_file, count(*) AS raw_rows,
+         count(*) FILTER (WHERE NOT acc) AS accuracy_rejects,
+         count(*) FILTER (WHERE acc AND NOT complete) AS completeness_rejects,
+         count(*) FILTER (WHERE acc AND complete) AS passing
+  FROM flagged GROUP BY source_file
+), firsts AS (
+  SELECT min(source_file) AS source_file, bool_or({_TIMELY_SQL}) AS timely
+  FROM flagged WHERE acc AND complete GROUP BY {_TRIP_FIELD_LIST}
+), kept AS (
+  SELECT source_file, count(*) AS kept, count(*) FILTER (WHERE timely) AS clean_rows
+  FROM firsts GROUP BY source_file
+)
+SELECT p.source_file, p.raw_rows, p.accuracy_rejects, p.completeness_rejects,
+       p.passing - coalesce(k.kept, 0) AS uniqueness_rejects,
+       coalesce(k.kept, 0) - coalesce(k.clean_rows, 0) AS timeliness_rejects,
+       coalesce(k.clean_rows, 0) AS clean_rows
+FROM per_file p LEFT JOIN kept k ON k.source_file = p.source_file
+"""

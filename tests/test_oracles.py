@@ -18,6 +18,7 @@ CASES = [
     (trip_quality.trip_rejects_quarantine_job, trip_quality.TRIP_REJECTS_QUARANTINE_SQL),
     (trip_quality.out_of_window_trips_by_month_job, trip_quality.OUT_OF_WINDOW_TRIPS_BY_MONTH_SQL),
     (trip_quality.trip_file_audit_job, trip_quality.TRIP_FILE_AUDIT_SQL),
+    (trip_quality.trip_file_rejects_job, trip_quality.TRIP_FILE_REJECTS_SQL),
     (trip_quality.trip_quality_audit_job, trip_quality.TRIP_QUALITY_AUDIT_SQL),
     (trip_quality.trip_reject_counts_job, trip_quality.TRIP_REJECT_COUNTS_SQL),
     (trip_reports.weekday_hourly_revenue_job, trip_reports.WEEKDAY_HOURLY_REVENUE_SQL),

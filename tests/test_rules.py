@@ -170,3 +170,36 @@ def test_repeat_rows_in_chunks(spark):
     got = repeat_rows(wants, F.col("n"), chunk=3).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {1: 7, 3: 1, 5: 3}
     assert repeat_rows(wants, F.col("n"), chunk=3).columns == ["k", "n"]
+
+
+def test_file_rejects_credit_the_kept_copy_to_the_first_file(spark):
+    late = dict(lpep_pickup_datetime=dt.datetime(2019, 12, 2), lpep_dropoff_datetime=dt.datetime(2019, 12, 2, 1))
+    rows = ([(trip(), "b.csv")] * 2 + [(trip(), "a.csv")] + [(trip(payment_type=None), "c.csv")]
+            + [(trip(passenger_count=0), "c.csv")] + [(trip(**late), "c.csv")] * 2
+            + [(trip(VendorId=1), "c.csv")])
+    schema = TRIP_SCHEMA.add("source_file", "string")
+    raw = spark.createDataFrame([(*r, f) for r, f in rows], schema)
+    got = {r.source_file: r.asDict() for r in trip_quality.trip_file_rejects(raw).collect()}
+    # One kept copy of the common trip goes to a.csv; c.csv's unpaid copy fills to 5,
+    # so it is a row of its own, kept there with its other vendor's trip.
+    assert got["a.csv"] == dict(source_file="a.csv", raw_rows=1, accuracy_rejects=0, completeness_rejects=0,
+                                uniqueness_rejects=0, timeliness_rejects=0, clean_rows=1)
+    assert got["b.csv"]["uniqueness_rejects"] == 2 and got["b.csv"]["clean_rows"] == 0
+    c = got["c.csv"]
+    assert (c["raw_rows"], c["accuracy_rejects"], c["uniqueness_rejects"], c["timeliness_rejects"],
+            c["clean_rows"]) == (5, 1, 1, 1, 2)
+
+
+def test_file_rejects_add_up(spark, sf_dir):
+    raw = read_raw_trips(spark, f"{sf_dir}/taxi_trips.parquet", keep=("source_file",))
+    per_file = trip_quality.trip_file_rejects(raw)
+    rows = per_file.collect()
+    for r in rows:
+        assert r.raw_rows == (r.accuracy_rejects + r.completeness_rejects + r.uniqueness_rejects
+                              + r.timeliness_rejects + r.clean_rows)
+        assert min(r.uniqueness_rejects, r.timeliness_rejects, r.clean_rows) >= 0
+    counted = {r.reject_reason: r.rows for r in trip_quality.trip_reject_counts(raw.drop("source_file")).collect()}
+    assert sum(r.accuracy_rejects for r in rows) == counted["accuracy"]
+    assert sum(r.uniqueness_rejects for r in rows) == counted["uniqueness"]
+    assert sum(r.timeliness_rejects for r in rows) == counted["timeliness"]
+    assert sum(r.clean_rows for r in rows) == trip_fact.trips_clean_chain_job(spark, sf_dir).count()
