@@ -203,3 +203,22 @@ def test_file_rejects_add_up(spark, sf_dir):
     assert sum(r.uniqueness_rejects for r in rows) == counted["uniqueness"]
     assert sum(r.timeliness_rejects for r in rows) == counted["timeliness"]
     assert sum(r.clean_rows for r in rows) == trip_fact.trips_clean_chain_job(spark, sf_dir).count()
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from lakeforge.operators.relational import fits_in_broadcast, join_lookup
+    # Made-up lookup rows: a key and a ten-character label.
+    dim = spark.createDataFrame([(i, f"zone-{i:05d}") for i in range(3)], "k int, label string")
+    assert fits_in_broadcast(dim, max_rows=3, max_bytes=3 * (8 + 10))
+    assert not fits_in_broadcast(dim, max_rows=2, max_bytes=10**6)
+    assert not fits_in_broadcast(dim, max_rows=3, max_bytes=3 * (8 + 10) - 1)
+    assert fits_in_broadcast(dim.where("k > 5"), max_rows=0, max_bytes=0)
+    facts = spark.range(100).select((F.col("id") % 3).cast("int").alias("fk"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = join_lookup(facts, dim, "fk", "k")._jdf.queryExecution().executedPlan().toString()
+        large = join_lookup(facts, dim, "fk", "k", max_broadcast_bytes=10)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small and "BroadcastHashJoin" not in large
