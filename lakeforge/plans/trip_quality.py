@@ -144,24 +144,24 @@ def trip_file_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERI
     ``raw_rows`` equals the four reject counts plus ``clean_rows``, and summed over
     files each count equals ``trip_reject_counts``.
 
-    Two aggregations and no join of rows: one per file over flags, and one over the
-    filled row (partial in every task) taking the first file of each set of equal
-    rows; that one is folded per file before it meets the first.
+    Two scans and no join of rows: one aggregation per file over flags, and one over
+    the filled row (partial in every task) taking the first file of each set of equal
+    rows, folded per file before the two per-file tables meet.
     """
     acc = q.passes(accuracy_predicate())
-    passing = q.drop_all_missing(raw.where(acc), TRIP_COLUMNS)
+    empty = q.all_missing_predicate(raw, TRIP_COLUMNS)
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(~acc, 1)).alias("accuracy_rejects"),
-        F.count(F.when(acc & q.all_missing_predicate(raw, TRIP_COLUMNS), 1))
-         .alias("completeness_rejects"))
-    passing_per_file = passing.groupBy("source_file").agg(F.count(F.lit(1)).alias("_passing"))
+        F.count(F.when(acc & empty, 1)).alias("completeness_rejects"),
+        F.count(F.when(acc & ~empty, 1)).alias("_passing"))
+    passing = q.drop_all_missing(raw.where(acc), TRIP_COLUMNS)
     firsts = (passing.select(*[_filled_column(c) for c in TRIP_COLUMNS], "source_file")
               .groupBy(*TRIP_COLUMNS).agg(F.min("source_file").alias("source_file")))
     kept = firsts.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_kept"),
         F.count(F.when(q.passes(window_predicate(start, end)), 1)).alias("clean_rows"))
-    joined = per_file.join(passing_per_file, "source_file", "left").join(kept, "source_file", "left")
+    joined = per_file.join(kept, "source_file", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "source_file", "raw_rows", "accuracy_rejects", "completeness_rejects",
