@@ -36,6 +36,12 @@ _TYPES = {"int": IntegerType(), "double": DoubleType(), "string": StringType(),
           "timestamp_ntz": TimestampNTZType()}
 TRIP_SCHEMA: StructType = StructType([StructField(name, _TYPES[dtype]) for name, dtype in TRIP_FIELDS])
 
+# Reader options of the raw trip CSV files: a time reads only as
+# ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to nine digits. Spark's
+# default would also take a bare date, a ``T`` separator or missing seconds.
+TRIP_CSV_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"}
+
+
 def _bound_columns(df: DataFrame) -> list[Column]:
     if len(df.columns) < len(TRIP_FIELDS):
         raise ValueError(f"expected at least {len(TRIP_FIELDS)} columns, got {len(df.columns)}")
@@ -73,7 +79,8 @@ def read_raw_trips(spark: SparkSession, path: str | list[str], fmt: str = "parqu
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "csv":
-        raw = spark.read.csv(paths, schema=TRIP_SCHEMA, header=True, mode="PERMISSIVE")
+        raw = (spark.read.options(**TRIP_CSV_OPTIONS)
+               .csv(paths, schema=TRIP_SCHEMA, header=True, mode="PERMISSIVE"))
     else:
         raw = spark.read.format(fmt).load(paths if len(paths) > 1 else paths[0])
     return raw.select(*_bound_columns(raw), *[F.col(f"`{c}`") for c in keep])
