@@ -3,6 +3,11 @@
 Summing doubles depends on the order of addition, so two runs of one job over the same
 data can differ in the last bits. Amounts carry two decimals, so they are summed as
 decimals (exact, order-free) and the total converted to double once.
+
+An amount that is not a finite money value (NaN, infinite, or beyond ``MONEY_LIMIT``)
+has no decimal form; casting it would stop the whole job. Instead a total or mean
+over such an amount is NaN, as a double sum with a NaN in it would be, and every
+other group keeps its exact total.
 """
 
 from __future__ import annotations
@@ -12,14 +17,44 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# Amounts must be smaller than this in magnitude (one quadrillion) to be summed as
+# money; the margin below the decimal type's limit keeps rounding from overflowing.
+MONEY_LIMIT = 1e15
+
+_NAN = float("nan")
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
+
+
+def money_value(amount: Column | str) -> Column:
+    """The amount as an exact decimal; null when it is null or not a finite money value."""
+    col = _column(amount)
+    return F.when(F.abs(col) < MONEY_LIMIT, col).cast(MONEY)
+
+
+def not_money(amount: Column | str) -> Column:
+    """True for a present amount that is NaN, infinite or out of range (NaN compares
+    above every number, so it fails the range test)."""
+    col = _column(amount)
+    return col.isNotNull() & ~F.coalesce(F.abs(col) < MONEY_LIMIT, F.lit(False))
+
+
+def nan_if(broken: Column, value: Column) -> Column:
+    """``value``, or NaN where ``broken`` holds."""
+    return F.when(broken, F.lit(_NAN)).otherwise(value)
+
 
 def exact_sum(amount: Column | str) -> Column:
-    """Sum of two-decimal amounts, exact; null when every amount is null."""
-    col = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(col.cast(MONEY)).cast("double")
+    """Sum of two-decimal amounts, exact; null when every amount is null, NaN when an
+    amount is not a finite money value."""
+    broken = F.max(not_money(amount).cast("int")) > 0
+    return nan_if(broken, F.sum(money_value(amount)).cast("double"))
 
 
 def exact_mean(amount: Column | str) -> Column:
     """Exact decimal sum divided by the number of non-null amounts."""
-    col = F.col(amount) if isinstance(amount, str) else amount
-    return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col))
+    broken = F.max(not_money(amount).cast("int")) > 0
+    mean = F.try_divide(F.sum(money_value(amount)).cast("double"), F.count(_column(amount)))
+    return nan_if(broken, mean)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.functions.money import MONEY, exact_sum
+from lakeforge.functions.money import exact_sum, money_value, nan_if, not_money
 from lakeforge.operators.relational import broadcast_if_bounded, prefixed, top_k
 from lakeforge.plans.trip_fact import TRIP_FACT_SQL, read_trip_fact
 from lakeforge.sources.tables import read_table
@@ -113,7 +113,8 @@ def _location_pairs(fact: DataFrame) -> DataFrame:
             .groupBy("PickupLocationId", "DropLocationId")
             .agg(F.count(F.lit(1)).alias("_rows"),
                  F.count("TotalAmount").alias("_amounts"),
-                 F.sum(F.col("TotalAmount").cast(MONEY)).alias("_sum")))
+                 F.sum(money_value("TotalAmount")).alias("_sum"),
+                 F.max(not_money("TotalAmount").cast("int")).alias("_broken")))
 
 
 def _pairs_with_zones(fact: DataFrame, zones: DataFrame, attribute: str) -> DataFrame:
@@ -133,7 +134,9 @@ def zone_pair_average_total(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Mean total amount and trips per pickup zone and drop-off zone."""
     joined = _pairs_with_zones(fact, zones, "Zone")
     return (joined.groupBy(F.col("p_Zone").alias("PickupZone"), F.col("d_Zone").alias("DropZone"))
-            .agg(F.try_divide(F.sum("_sum").cast("double"), F.sum("_amounts")).alias("avg_total"),
+            .agg(nan_if(F.max("_broken") > 0,
+                        F.try_divide(F.sum("_sum").cast("double"), F.sum("_amounts")))
+                 .alias("avg_total"),
                  F.sum("_rows").alias("trips")))
 
 
@@ -142,7 +145,8 @@ def borough_flow_counts(fact: DataFrame, zones: DataFrame) -> DataFrame:
     joined = _pairs_with_zones(fact, zones, "Borough")
     return (joined.groupBy(F.col("p_Borough").alias("PickupBorough"),
                            F.col("d_Borough").alias("DropBorough"))
-            .agg(F.sum("_rows").alias("trips"), F.sum("_sum").cast("double").alias("total")))
+            .agg(F.sum("_rows").alias("trips"),
+                 nan_if(F.max("_broken") > 0, F.sum("_sum").cast("double")).alias("total")))
 
 
 def unzoned_trip_locations(fact: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +223,17 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small and "BroadcastHashJoin" not in large
+
+
+def test_money_totals_are_exact_and_nan_for_broken_amounts(spark):
+    from lakeforge.functions.money import exact_mean, exact_sum
+    # Made-up amounts per group: ordinary cents, a NaN, an infinity, an absurd value,
+    # only nulls.
+    rows = [("a", 0.1), ("a", 0.2), ("a", None), ("b", 1.0), ("b", NAN), ("c", float("inf")),
+            ("d", 1e300), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.total, r.mean) for r in
+           df.groupBy("g").agg(exact_sum("x").alias("total"), exact_mean("x").alias("mean")).collect()}
+    assert got["a"] == (0.3, 0.15)
+    assert all(math.isnan(v) for g in "bcd" for v in got[g])
+    assert got["e"] == (None, None)
