@@ -1,7 +1,10 @@
 """Quality views of the raw trip records: audits, quarantines, profiles.
 
-The audit and the quarantine evaluate every rule as a flag in one pass over the raw
-records, instead of counting the data once before and once after each rule.
+The audit evaluates every rule as a flag in one pass over the raw records, instead of
+counting the data once before and once after each rule. The quarantine scans the
+records once per kind of reject (columnar reads, filters pushed into the scan) and
+shuffles rows once, for deduplication; its timeliness branch filters before its
+shuffle, so it moves only the rows outside the period.
 """
 
 from __future__ import annotations
