@@ -76,6 +76,14 @@ def test_header_check_and_shapes(spark):
     assert shapes[("landing/trips/a.csv", 18)] == 4 and shapes[("landing/trips/a.csv", 0)] == 1
 
 
+def test_header_check_shuffles_per_file_counts_only(spark, sf_dir):
+    lines = landing.landing_trip_lines(spark.read.parquet(f"{sf_dir}/raw_lines.parquet"))
+    plan = landing.header_check(lines)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # Keyed by the file path alone: line text never moves between tasks.
+    assert shuffles and all(line.count("#") == 1 for line in shuffles)
+
+
 def test_names_grouping_laws(spark, sf_dir):
     grouped = employees.names_by_initial_job(spark, sf_dir)
     counts = employees.name_count_by_initial_job(spark, sf_dir)
