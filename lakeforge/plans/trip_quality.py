@@ -98,7 +98,7 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
     one hash aggregation (partial in every task, so a heavily repeated row shuffles as
     one row per task); every copy but one is a ``uniqueness`` reject. Copies are equal
     in every returned field, so the rejects are emitted from the counted group itself,
-    which needs no second pass over the rows and no way of telling copies apart; the
+    which needs no second shuffle of the rows and no way of telling copies apart; the
     expansion is spread over tasks (``repeat_rows``). The one kept copy of a group is a
     ``timeliness`` reject when it falls outside the period.
     """
@@ -106,7 +106,9 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
 
     def filled(rows: DataFrame, reason: str | None = None) -> DataFrame:
         values = [_filled_column(c) for c in TRIP_COLUMNS]
-        return rows.select(*values, F.lit(reason).alias("reject_reason")) if reason else rows.select(*values)
+        if reason is None:
+            return rows.select(*values)
+        return rows.select(*values, F.lit(reason).alias("reject_reason"))
 
     inaccurate = filled(raw.where(~acc), "accuracy")
     empty = filled(raw.where(acc & q.all_missing_predicate(raw, TRIP_COLUMNS)), "completeness")
