@@ -52,10 +52,12 @@ def test_trip_csv_times_read_only_in_the_declared_form(spark, folder):
     # a lenient parser would also take (T separator, bare date, no seconds) and others.
     times = ["2019-11-05 10:00:00", "2019-11-05 10:00:00.123456789", "2019-11-05T10:00:00",
              "2019-11-05", "2019-11-05 10:00", "11/05/2019 10:00:00 AM", "2019-02-30 10:00:00"]
-    lines = [",".join(TRIP_COLUMNS)] + [f"2,{t},,N,1,74,42,1,2.5,12,0.5,0.5,1,0,,0.3,14.3,1,1" for t in times]
+    rest = "N,1,74,42,1,2.5,12,0.5,0.5,1,0,,0.3,14.3,1,1"
+    lines = [",".join(TRIP_COLUMNS)] + [f"2,{t},,{rest}" for t in times]
     path = _write(folder, "times.csv", "\n".join(lines) + "\n")
     got = [r.lpep_pickup_datetime for r in read_raw_trips(spark, path, fmt="csv").collect()]
-    assert got[0] == dt.datetime(2019, 11, 5, 10) and got[1] == dt.datetime(2019, 11, 5, 10, 0, 0, 123456)
+    assert got[0] == dt.datetime(2019, 11, 5, 10)
+    assert got[1] == dt.datetime(2019, 11, 5, 10, 0, 0, 123456)
     assert got[2:] == [None] * 5
 
 

@@ -174,7 +174,8 @@ def test_repeat_rows_in_chunks(spark):
 
 
 def test_file_rejects_credit_the_kept_copy_to_the_first_file(spark):
-    late = dict(lpep_pickup_datetime=dt.datetime(2019, 12, 2), lpep_dropoff_datetime=dt.datetime(2019, 12, 2, 1))
+    late = dict(lpep_pickup_datetime=dt.datetime(2019, 12, 2),
+                lpep_dropoff_datetime=dt.datetime(2019, 12, 2, 1))
     rows = ([(trip(), "b.csv")] * 2 + [(trip(), "a.csv")] + [(trip(payment_type=None), "c.csv")]
             + [(trip(passenger_count=0), "c.csv")] + [(trip(**late), "c.csv")] * 2
             + [(trip(VendorId=1), "c.csv")])
