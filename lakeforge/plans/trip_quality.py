@@ -19,7 +19,8 @@ from lakeforge.operators import quality as q
 from lakeforge.operators.relational import repeat_rows, union_all
 from lakeforge.plans.trip_fact import (_ALL_MISSING_SQL, _FILLED_FIELD_LIST, _TRIP_FIELD_LIST,
                                        _WINDOW_SQL, FILL_DEFAULTS, PERIOD_END, PERIOD_START,
-                                       accuracy_predicate, trip_rules, window_predicate)
+                                       accuracy_predicate, derive_fact, trip_rules,
+                                       window_predicate)
 from lakeforge.session import scratch_path
 from lakeforge.sinks.files import write_parquet
 from lakeforge.sources.tables import table_path
@@ -91,6 +92,39 @@ def trip_quality_audit(raw: DataFrame, start: str = PERIOD_START, end: str = PER
                        F.col("filled_values").cast("bigint"))
 
 
+def _filled_rows(rows: DataFrame, reason: str | None = None) -> DataFrame:
+    values = [_filled_column(c) for c in TRIP_COLUMNS]
+    if reason is None:
+        return rows.select(*values)
+    return rows.select(*values, F.lit(reason).alias("reject_reason"))
+
+
+def _row_rejects(raw: DataFrame) -> DataFrame:
+    """Rejects decided by a row alone: accuracy, then all fields missing."""
+    acc = q.passes(accuracy_predicate())
+    return union_all(_filled_rows(raw.where(~acc), "accuracy"),
+                     _filled_rows(raw.where(acc & q.all_missing_predicate(raw, TRIP_COLUMNS)),
+                                  "completeness"))
+
+
+def _copy_groups(raw: DataFrame) -> DataFrame:
+    """Rows passing accuracy and completeness, filled, one per set of equal rows, with
+    ``_copies`` counting the set."""
+    acc = q.passes(accuracy_predicate())
+    passing = _filled_rows(q.drop_all_missing(raw.where(acc), TRIP_COLUMNS))
+    return passing.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _group_rejects(groups: DataFrame, start: str, end: str) -> DataFrame:
+    """Every copy but one of each set (uniqueness), then kept copies outside the period."""
+    columns = [*TRIP_COLUMNS, "reject_reason"]
+    later_copies = (repeat_rows(groups, F.col("_copies") - 1)
+                    .withColumn("reject_reason", F.lit("uniqueness")))
+    untimely = (groups.where(~q.passes(window_predicate(start, end)))
+                .withColumn("reject_reason", F.lit("timeliness")))
+    return union_all(later_copies.select(*columns), untimely.select(*columns))
+
+
 def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Raw rows the cleaning removes, each with the first rule it fails.
 
@@ -102,24 +136,30 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
     expansion is spread over tasks (``repeat_rows``). The one kept copy of a group is a
     ``timeliness`` reject when it falls outside the period.
     """
-    acc = q.passes(accuracy_predicate())
+    return union_all(_row_rejects(raw), _group_rejects(_copy_groups(raw), start, end))
 
-    def filled(rows: DataFrame, reason: str | None = None) -> DataFrame:
-        values = [_filled_column(c) for c in TRIP_COLUMNS]
-        if reason is None:
-            return rows.select(*values)
-        return rows.select(*values, F.lit(reason).alias("reject_reason"))
 
-    inaccurate = filled(raw.where(~acc), "accuracy")
-    empty = filled(raw.where(acc & q.all_missing_predicate(raw, TRIP_COLUMNS)), "completeness")
-    passing = filled(q.drop_all_missing(raw.where(acc), TRIP_COLUMNS))
-    groups = passing.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    later_copies = (repeat_rows(groups, F.col("_copies") - 1)
-                    .withColumn("reject_reason", F.lit("uniqueness")))
-    untimely = (groups.where(~q.passes(window_predicate(start, end)))
-                .withColumn("reject_reason", F.lit("timeliness")))
-    columns = [*TRIP_COLUMNS, "reject_reason"]
-    return union_all(inaccurate, empty, later_copies.select(*columns), untimely.select(*columns))
+def run_trip_cleaning(spark: SparkSession, input_path: str, fact_path: str, quarantine_path: str,
+                      fmt: str = "parquet", start: str = PERIOD_START,
+                      end: str = PERIOD_END) -> tuple[DataFrame, DataFrame]:
+    """Entry point: publish the trip fact and the reject quarantine from one deduplication.
+
+    The raw records are grouped once (filled row and its number of copies) and the
+    groups written below the shared scratch area; the fact (groups inside the period),
+    the surplus copies and the out-of-period groups are all read from those files, so
+    the whole-row shuffle runs once for both outputs instead of once each, and later
+    stages restart from the files rather than from the raw records. Both targets are
+    replaced as a whole. Returns the fact and the quarantine, read back.
+    """
+    raw = read_raw_trips(spark, input_path, fmt)
+    groups_path = scratch_path(spark, "cleaning/copy_groups")
+    write_parquet(_copy_groups(raw), groups_path)
+    groups = spark.read.parquet(groups_path)
+    write_parquet(derive_fact(groups.where(window_predicate(start, end)).select(*TRIP_COLUMNS)),
+                  fact_path)
+    write_parquet(union_all(_row_rejects(raw), _group_rejects(groups, start, end)),
+                  quarantine_path)
+    return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
 
 
 def trip_reject_counts(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
