@@ -75,6 +75,12 @@ def trip_quality_audit(raw: DataFrame, start: str = PERIOD_START, end: str = PER
         F.sum("_fills").alias("fills"),
         F.sum("_kept").alias("distinct_rows"),
         F.sum(F.col("_kept") * F.col("_win")).alias("timely"))
+    return _audit_stages(totals)
+
+
+def _audit_stages(totals: DataFrame) -> DataFrame:
+    """The six audit rows from one row of totals (raw, accurate, complete, fills,
+    distinct_rows, timely)."""
     stages = ", ".join(
         f"{i}, '{name}', CAST({before} AS BIGINT), CAST({after} AS BIGINT), CAST({fill} AS BIGINT)"
         for i, (name, before, after, fill) in enumerate([
@@ -141,7 +147,7 @@ def trip_rejects(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_EN
 
 def run_trip_cleaning(spark: SparkSession, input_path: str, fact_path: str, quarantine_path: str,
                       fmt: str = "parquet", start: str = PERIOD_START,
-                      end: str = PERIOD_END) -> tuple[DataFrame, DataFrame]:
+                      end: str = PERIOD_END) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entry point: publish the trip fact and the reject quarantine from one deduplication.
 
     The raw records are grouped once (filled row and its number of copies) and the
@@ -149,7 +155,8 @@ def run_trip_cleaning(spark: SparkSession, input_path: str, fact_path: str, quar
     the surplus copies and the out-of-period groups are all read from those files, so
     the whole-row shuffle runs once for both outputs instead of once each, and later
     stages restart from the files rather than from the raw records. Both targets are
-    replaced as a whole. Returns the fact and the quarantine, read back.
+    replaced as a whole. Returns the fact and the quarantine read back, and the
+    per-rule audit (as ``trip_quality_audit``) counted from the same groups.
     """
     raw = read_raw_trips(spark, input_path, fmt)
     groups_path = scratch_path(spark, "cleaning/copy_groups")
@@ -159,7 +166,27 @@ def run_trip_cleaning(spark: SparkSession, input_path: str, fact_path: str, quar
                   fact_path)
     write_parquet(union_all(_row_rejects(raw), _group_rejects(groups, start, end)),
                   quarantine_path)
-    return spark.read.parquet(fact_path), spark.read.parquet(quarantine_path)
+    return (spark.read.parquet(fact_path), spark.read.parquet(quarantine_path),
+            _audit_from_groups(raw, groups, start, end))
+
+
+def _audit_from_groups(raw: DataFrame, groups: DataFrame, start: str, end: str) -> DataFrame:
+    """``trip_quality_audit`` from the copy groups plus one flag aggregation over the
+    raw records (no shuffle of rows: both are global aggregates)."""
+    acc = q.passes(accuracy_predicate())
+    kept = acc & ~q.all_missing_predicate(raw, TRIP_COLUMNS)
+    flags = raw.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count(F.when(acc, 1)).alias("accurate"),
+        F.count(F.when(kept, 1)).alias("complete"),
+        sum((F.count(F.when(kept & F.col(c).isNull(), 1)) for c in FILL_DEFAULTS), F.lit(0))
+        .alias("fills"))
+    counted = groups.agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.when(q.passes(window_predicate(start, end)), 1)).alias("timely"))
+    # Two one-row tables side by side: stacked, then one value per column.
+    both = flags.unionByName(counted, allowMissingColumns=True)
+    return _audit_stages(both.agg(*[F.max(c).alias(c) for c in [*flags.columns, *counted.columns]]))
 
 
 def trip_reject_counts(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:

@@ -244,10 +244,12 @@ def test_one_cleaning_run_publishes_fact_and_quarantine(spark, sf_dir, tmp_path)
     source = f"{sf_dir}/taxi_trips.parquet"
     fact_dir, quarantine_dir = str(tmp_path / "fact"), str(tmp_path / "quarantine")
     for _ in range(2):
-        fact, rejects = trip_quality.run_trip_cleaning(spark, source, fact_dir, quarantine_dir)
+        fact, rejects, audit = trip_quality.run_trip_cleaning(spark, source, fact_dir, quarantine_dir)
     want_fact = trip_fact.read_trip_fact(spark, sf_dir)
     want_rejects = trip_quality.trip_rejects(read_raw_trips(spark, source))
     assert fact.columns == want_fact.columns and rejects.columns == want_rejects.columns
     assert fact.exceptAll(want_fact).count() == 0 and want_fact.exceptAll(fact).count() == 0
     assert rejects.exceptAll(want_rejects).count() == 0
     assert want_rejects.exceptAll(rejects).count() == 0
+    want_audit = trip_quality.trip_quality_audit(read_raw_trips(spark, source))
+    assert sorted(audit.collect()) == sorted(want_audit.collect())
