@@ -7,10 +7,12 @@ compose with ``DataFrame.transform``:
   text lines, lake listings and the raw trip records.
 * ``lakeforge.functions`` column expressions: durations, date parts, exact money sums,
   first characters, text folding.
-* ``lakeforge.operators`` generic relational and data-quality operators: rules,
-  audits, quarantines, checked broadcast joins, top-k, profiles, sketches.
-* ``lakeforge.plans``     the taxi-trip fact build, its reports and the other jobs,
-  each job a function of ``(spark, tables_dir)``.
+* ``lakeforge.operators`` generic relational and data-quality operators: cleaning
+  rules and rule chains, checked broadcast joins, role-prefixed joins, top-k, union,
+  row repetition spread over tasks.
+* ``lakeforge.plans``     the taxi-trip fact build, its reports, audits, quarantines,
+  profiles and sketches, and the other jobs, each job a function of
+  ``(spark, tables_dir)``.
 * ``lakeforge.sinks``     file writers and warehouse tables (managed and external).
 * ``lakeforge.streaming`` incremental versions of the fact build and validations.
 
