@@ -84,9 +84,12 @@ def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> Data
     """Each row of ``df`` repeated ``times`` times (no row when ``times`` is below 1).
 
     A row wanting many copies is first cut into chunks of at most ``chunk`` copies;
-    the chunk rows, few and small, are spread over tasks by a rebalance and only then
-    expanded. A row repeated billions of times is therefore written by many tasks,
-    each producing at most ``chunk`` copies of it.
+    the chunk rows, few and small, are dealt round-robin over the session's shuffle
+    partitions and only then expanded. A row repeated billions of times is therefore
+    written by many tasks, each producing few chunks of it. The partition count is
+    given explicitly because adaptive execution would otherwise merge the tiny chunk
+    rows, sized before expansion, back into one task; rows are sorted before the
+    round-robin, so a retried task deals them the same way.
     """
     n = times.cast("bigint")
     # A row wanting no copy gets an empty list of chunks instead of a filter: a filter
@@ -97,7 +100,7 @@ def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> Data
                     F.explode(F.coalesce(chunks, F.array().cast("array<bigint>"))).alias("_chunk"))
     sized = cut.withColumn("_copies", F.least(F.lit(chunk).cast("bigint"),
                                               F.col("_times") - F.col("_chunk") * chunk))
-    spread = sized.hint("rebalance")
+    spread = sized.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     expanded = spread.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
                              .alias("_copy"))
     return expanded.drop("_times", "_chunk", "_copies", "_copy")

@@ -253,3 +253,12 @@ def test_one_cleaning_run_publishes_fact_and_quarantine(spark, sf_dir, tmp_path)
     assert want_rejects.exceptAll(rejects).count() == 0
     want_audit = trip_quality.trip_quality_audit(read_raw_trips(spark, source))
     assert sorted(audit.collect()) == sorted(want_audit.collect())
+
+
+def test_repeat_rows_spreads_a_hot_row_over_tasks(spark):
+    from lakeforge.operators.relational import repeat_rows
+    hot = spark.createDataFrame([(1, 12)], "k int, n int")
+    tasks = (repeat_rows(hot, F.col("n"), chunk=2)
+             .groupBy(F.spark_partition_id().alias("task")).count().collect())
+    assert sum(r["count"] for r in tasks) == 12
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 12
