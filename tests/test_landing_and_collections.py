@@ -37,9 +37,9 @@ def test_parse_failures_reasons(spark):
     assert rows[12].field_count == 2
 
 
-def _full_verdict_failing(lines):
+def _fully_checked_failing(lines):
     fields = F.transform(F.array(split_fields(F.col("line"))),
-                         lambda fs: landing._verdict(fs, TRIP_FIELDS))
+                         lambda fs: landing._field_check(fs, TRIP_FIELDS))
     return lines.select("line", F.get(fields, 0)["failing"].alias("failing"))
 
 
@@ -59,9 +59,9 @@ def test_sure_lines_never_fail_the_full_check(spark, data_root):
     text = lines.select(strip_line_break(F.col("line")).alias("line"))
     sure = text.where(surely_readable(F.col("line"), [d for _, d in TRIP_FIELDS]))
     assert sure.count() > 0
-    assert _full_verdict_failing(sure).where("failing").count() == 0
+    assert _fully_checked_failing(sure).where("failing").count() == 0
     flagged = {r.line for r in landing.parse_failures(lines_frame(spark, ["h", *edge])).collect()}
-    assert flagged == {r.line for r in _full_verdict_failing(
+    assert flagged == {r.line for r in _fully_checked_failing(
         lines_frame(spark, edge)).where("failing").collect()}
 
 
