@@ -115,16 +115,16 @@ def nearest_language(text: str | None, profiles: Profiles,
     return best, 1 - least / (profile_size * len(grams))
 
 
-def with_language(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
-    """Add ``language``, a struct of ``lang_pred`` and ``score``, from the whole text alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+def language_of(spark: SparkSession, profiles: Profiles, text_col: str = "text") -> Column:
+    """A struct of ``lang_pred`` and ``score``, from the whole text alone."""
+    shared = spark.sparkContext.broadcast(profiles)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest_language(t, shared.value) for t in texts],
                             columns=["lang_pred", "score"])
 
-    return docs.withColumn("language", identify(F.col(text_col)))
+    return identify(F.col(text_col))
 
 
 def held_out_fifth(id_col: str = "doc_id") -> Column:
@@ -136,5 +136,5 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out_fifth())
     profiles = learn_profiles(docs.where("not held_out"))
-    return with_language(docs.select("doc_id", "held_out", "text"), profiles).select(
+    return docs.select("doc_id", "held_out", language_of(spark, profiles).alias("language")).select(
         "doc_id", "held_out", "language.lang_pred", "language.score")

@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.graph import materialize
@@ -185,9 +185,9 @@ def learn_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return fit_scorer(rows.astype(float), sample["votes"].map(fine).to_numpy(float))
 
 
-def with_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Add ``quality``: the probability that the text is fine; 0 for texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+def quality_of(spark: SparkSession, weights: np.ndarray, text_col: str = "text") -> Column:
+    """The probability that a text is fine; 0 for texts without words."""
+    shared = spark.sparkContext.broadcast(weights)
 
     def score(text: str | None) -> float:
         signs = TextSigns.of(text)
@@ -199,11 +199,11 @@ def with_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -
     def scored(texts: pd.Series) -> pd.Series:
         return texts.map(score, na_action=None)
 
-    return docs.withColumn("quality", scored(F.col(text_col)))
+    return scored(F.col(text_col))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document and whether it is good enough to keep."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return with_quality(docs, learn_scorer(docs)).select(
+    return docs.select("doc_id", quality_of(spark, learn_scorer(docs)).alias("quality")).select(
         "doc_id", "quality", (F.col("quality") >= MIN_QUALITY).alias("kept"))

@@ -164,6 +164,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      shingle_words: int = SHINGLE_WORDS,
+                      max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The documents that name their near-duplicate group, one row each; columns stay.
+
+    Rows without an id cannot name a group: of those, one stays for each different text.
+    """
+    groups = materialize(near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
+                         .where(F.col(id_col) == F.col("component_id"))
+                         .groupBy(F.col(id_col).alias("kept_id")).count(), "kept-documents")
+    kept = docs.join(groups, docs[id_col] == groups["kept_id"], "left_semi")
+    if not groups.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([id_col])
+    unnamed = docs.where(F.col(id_col).isNull())
+    return kept if unnamed.isEmpty() else kept.union(unnamed.dropDuplicates([text_col]))
+
+
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``(fingerprint, component_id)`` for every different fingerprint of ``(id, fingerprint)``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("smallest_id")),
