@@ -175,7 +175,7 @@ def learn_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if not total:
         return np.zeros(FEATURES + 1)
     # Documents whose draw lies in the lowest share are the sample; equal ids share a draw.
-    highest = round(-2**63 + min(1.0, TRAIN_DOCS / total) * (2**64 - 2))
+    highest = min(2**63 - 1, 2**64 * TRAIN_DOCS // total - 2**63)
     sample = (docs.where(draw <= F.lit(highest)).limit(TRAIN_DOCS + TRAIN_DOCS // 10)
               .select(vote(F.col(text_col)).alias("votes"), describe(F.col(text_col)).alias("x"))
               .toPandas())
