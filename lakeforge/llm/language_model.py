@@ -124,14 +124,14 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     total, kinds = total + n_texts, kinds + bool(n_texts)
 
     top = (counts.where("gram is not null").select("gram", "n").orderBy(F.desc("n"), "gram")
-           .limit(MAX_GRAMS).toPandas())
+           .limit(MAX_GRAMS).toArrow())
     # The padding before a text is a context too; it never follows itself.
     padding = int.from_bytes(END * ORDER, "big")
-    trie = build_trie(np.append(top["gram"].to_numpy(np.int64), padding),
-                      np.append(top["n"].to_numpy(float), 0.0), ORDER)
+    trie = build_trie(np.append(top["gram"].to_numpy(), padding),
+                      np.append(top["n"].to_numpy(), 0.0), ORDER)
     frequent = (words.where(F.octet_length("word") <= FREQUENT_LENGTH)
-                .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas())
-    known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
+                .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow())
+    known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
     shared = spark.sparkContext.broadcast((trie, known))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

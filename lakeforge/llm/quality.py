@@ -178,7 +178,7 @@ def learn_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     highest = min(2**63 - 1, 2**64 * TRAIN_DOCS // total - 2**63)
     sample = (docs.where(draw <= F.lit(highest)).limit(TRAIN_DOCS + TRAIN_DOCS // 10)
               .select(vote(F.col(text_col)).alias("votes"), describe(F.col(text_col)).alias("x"))
-              .toPandas())
+              .toArrow().to_pandas())
     if sample.empty:
         return np.zeros(FEATURES + 1)
     rows = np.frombuffer(b"".join(sample["x"]), dtype="<f4").reshape(len(sample), -1)
