@@ -4,10 +4,9 @@ Summing doubles depends on the order of addition, so two runs of one job over th
 data can differ in the last bits. Amounts carry two decimals, so they are summed as
 decimals (exact, order-free) and the total converted to double once.
 
-An amount that is not a finite money value (NaN, infinite, or beyond ``MONEY_LIMIT``)
-has no decimal form; casting it would stop the whole job. Instead a total or mean
-over such an amount is NaN, as a double sum with a NaN in it would be, and every
-other group keeps its exact total.
+An amount that has no such decimal form (NaN, infinite, or beyond ``MONEY_LIMIT``) would
+stop the whole job at the cast. A group that holds one gets the plain sum of its doubles
+instead, and every other group keeps its exact total.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ MONEY = "decimal(18,2)"
 # money; the margin below the decimal type's limit keeps rounding from overflowing.
 MONEY_LIMIT = 1e15
 
-_NAN = float("nan")
-
 
 def _column(amount: Column | str) -> Column:
     return F.col(amount) if isinstance(amount, str) else amount
@@ -41,20 +38,10 @@ def not_money(amount: Column | str) -> Column:
     return col.isNotNull() & ~F.coalesce(F.abs(col) < MONEY_LIMIT, F.lit(False))
 
 
-def nan_if(broken: Column, value: Column) -> Column:
-    """``value``, or NaN where ``broken`` holds."""
-    return F.when(broken, F.lit(_NAN)).otherwise(value)
-
-
 def exact_sum(amount: Column | str) -> Column:
-    """Sum of two-decimal amounts, exact; null when every amount is null, NaN when an
-    amount is not a finite money value."""
-    broken = F.max(not_money(amount).cast("int")) > 0
-    return nan_if(broken, F.sum(money_value(amount)).cast("double"))
-
+    """Sum of two-decimal amounts, exact; null when every amount is null.
 
-def exact_mean(amount: Column | str) -> Column:
-    """Exact decimal sum divided by the number of non-null amounts."""
-    broken = F.max(not_money(amount).cast("int")) > 0
-    mean = F.try_divide(F.sum(money_value(amount)).cast("double"), F.count(_column(amount)))
-    return nan_if(broken, mean)
+    A group with an amount that has no decimal form gets the sum of its doubles.
+    """
+    exact = F.sum(money_value(amount)).cast("double")
+    return F.when(F.max(not_money(amount).cast("int")) > 0, F.sum(_column(amount))).otherwise(exact)

@@ -3,69 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup is shipped whole to every task only when it has at most this many rows and
-# at most this many bytes of values.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-# Bytes counted for one value of a fixed-width type (the widest, a long or double).
-_FIXED_WIDTH = 8
-
-
-def _value_bytes(df: DataFrame) -> Column:
-    """Bytes of one row's values: text and binary by length, other values 8 bytes."""
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
-             if f.dataType.typeName() in ("string", "binary") else F.lit(_FIXED_WIDTH)
-             for f in df.schema.fields]
-    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("bigint")
-
-
-def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows and ``max_bytes``
-    bytes of values.
-
-    One pass over at most ``max_rows + 1`` rows counts both, so the check is cheap
-    whatever the answer; nested values are counted as fixed width.
-    """
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.sum(_value_bytes(df)).alias("bytes")).first()
-    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                         max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its rows and bytes are proven within bounds.
-
-    Otherwise ``df`` is returned unchanged and Spark plans a shuffle join, with adaptive
-    execution splitting skewed partitions at run time.
-    """
-    return F.broadcast(df) if fits_in_broadcast(df, max_rows, max_bytes) else df
-
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """Rename every column to ``prefix + name``, so one table can join twice in two roles."""
     return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in df.columns])
 
 
-def join_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "inner", max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Equi-join ``fact`` to a lookup table on ``fact_key = dim_key``, keeping both keys.
-
-    Null and unmatched keys drop out of an inner join; a key listed twice in the
-    lookup multiplies its fact rows. A lookup of checked small size is broadcast, so
-    a hot fact key never lands in one shuffle partition.
-    """
-    small = broadcast_if_bounded(dim, max_broadcast_rows, max_broadcast_bytes)
-    return fact.join(small, fact[f"`{fact_key}`"] == small[f"`{dim_key}`"], how)
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank`` column.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.time import date_parts, duration_minutes, ntz_literal
 from lakeforge.operators import quality as q
 from lakeforge.session import scratch_path
-from lakeforge.sinks.files import write_parquet
+from lakeforge.sinks.files import refuse_overlap, write_parquet
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, read_raw_trips
 
@@ -115,6 +115,7 @@ def run_trip_fact_build(spark: SparkSession, input_path: str, output_path: str,
     so it never holds partial or doubled rows once a run completes. A target that the
     job reads from is refused before anything is deleted. Returns the written fact.
     """
+    refuse_overlap(spark, [input_path], [output_path])
     fact = build_trip_fact(read_raw_trips(spark, input_path, fmt), start, end)
     write_parquet(fact, output_path)
     return spark.read.parquet(output_path)

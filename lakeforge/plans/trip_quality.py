@@ -22,7 +22,7 @@ from lakeforge.plans.trip_fact import (_ALL_MISSING_SQL, _FILLED_FIELD_LIST, _TR
                                        accuracy_predicate, derive_fact, trip_rules,
                                        window_predicate)
 from lakeforge.session import scratch_path
-from lakeforge.sinks.files import write_parquet
+from lakeforge.sinks.files import refuse_overlap, write_parquet
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import TRIP_COLUMNS, read_raw_trips
 
@@ -158,6 +158,7 @@ def run_trip_cleaning(spark: SparkSession, input_path: str, fact_path: str, quar
     replaced as a whole. Returns the fact and the quarantine read back, and the
     per-rule audit (as ``trip_quality_audit``) counted from the same groups.
     """
+    refuse_overlap(spark, [input_path], [fact_path, quarantine_path])
     raw = read_raw_trips(spark, input_path, fmt)
     groups_path = scratch_path(spark, "cleaning/copy_groups")
     write_parquet(_copy_groups(raw), groups_path)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.functions.money import exact_sum, money_value, nan_if, not_money
-from lakeforge.operators.relational import broadcast_if_bounded, prefixed, top_k
+from lakeforge.functions.money import exact_sum, money_value, not_money
+from lakeforge.operators.relational import prefixed, top_k
 from lakeforge.plans.trip_fact import TRIP_FACT_SQL, read_trip_fact
 from lakeforge.sources.tables import read_table
 
@@ -46,8 +46,7 @@ def revenue_by_payment_type(fact: DataFrame, payment_codes: DataFrame) -> DataFr
     """Trips and revenue per payment type, named from the payment-code lookup."""
     per_type = fact.groupBy("PaymentType").agg(F.count(F.lit(1)).alias("trips"),
                                                exact_sum("TotalAmount").alias("total"))
-    codes = broadcast_if_bounded(
-        payment_codes.select(F.col("payment_type").alias("_code"), "payment_type_desc"))
+    codes = payment_codes.select(F.col("payment_type").alias("_code"), "payment_type_desc")
     return (per_type.join(codes, per_type["PaymentType"] == codes["_code"], "left")
             .select("PaymentType", "payment_type_desc", "trips", "total"))
 
@@ -99,10 +98,9 @@ def negative_duration_trips(fact: DataFrame) -> DataFrame:
 def trip_pickup_zone_join(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact rows with the attributes of their pickup zone (inner join, both keys kept).
 
-    The zone lookup is broadcast once its size is checked, so the hot pickup location
-    never gathers in one shuffle partition.
+    Spark broadcasts a small lookup by its file size and splits a busy location otherwise.
     """
-    dim = broadcast_if_bounded(zones.select("LocationID", "Borough", "Zone", "service_zone"))
+    dim = zones.select("LocationID", "Borough", "Zone", "service_zone")
     return fact.join(dim, fact["PickupLocationId"] == dim["LocationID"], "inner")
 
 
@@ -114,16 +112,22 @@ def _location_pairs(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_rows"),
                  F.count("TotalAmount").alias("_amounts"),
                  F.sum(money_value("TotalAmount")).alias("_sum"),
+                 F.sum("TotalAmount").alias("_plain_sum"),
                  F.max(not_money("TotalAmount").cast("int")).alias("_broken")))
 
 
+def _pairs_total() -> Column:
+    """The exact total of joined location pairs, or the plain one where no exact one exists."""
+    return F.when(F.max("_broken") > 0, F.sum("_plain_sum")).otherwise(F.sum("_sum").cast("double"))
+
+
 def _pairs_with_zones(fact: DataFrame, zones: DataFrame, attribute: str) -> DataFrame:
     """Location pairs joined to the zone lookup once per role, keeping ``attribute``.
 
     Inner joins: a pair lacking either zone drops out, and a location listed twice in
     the lookup multiplies the pair, exactly as joining every fact row would.
     """
-    dim = broadcast_if_bounded(zones.select("LocationID", attribute))
+    dim = zones.select("LocationID", attribute)
     pick, drop = prefixed(dim, "p_"), prefixed(dim, "d_")
     pairs = _location_pairs(fact)
     return (pairs.join(pick, pairs["PickupLocationId"] == pick["p_LocationID"])
@@ -134,9 +138,7 @@ def zone_pair_average_total(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Mean total amount and trips per pickup zone and drop-off zone."""
     joined = _pairs_with_zones(fact, zones, "Zone")
     return (joined.groupBy(F.col("p_Zone").alias("PickupZone"), F.col("d_Zone").alias("DropZone"))
-            .agg(nan_if(F.max("_broken") > 0,
-                        F.try_divide(F.sum("_sum").cast("double"), F.sum("_amounts")))
-                 .alias("avg_total"),
+            .agg(F.try_divide(_pairs_total(), F.sum("_amounts")).alias("avg_total"),
                  F.sum("_rows").alias("trips")))
 
 
@@ -146,7 +148,7 @@ def borough_flow_counts(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return (joined.groupBy(F.col("p_Borough").alias("PickupBorough"),
                            F.col("d_Borough").alias("DropBorough"))
             .agg(F.sum("_rows").alias("trips"),
-                 nan_if(F.max("_broken") > 0, F.sum("_sum").cast("double")).alias("total")))
+                 _pairs_total().alias("total")))
 
 
 def unzoned_trip_locations(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def unzoned_trip_locations(fact: DataFrame, zones: DataFrame) -> DataFrame:
     used = (roles.where(F.col("location_id").isNotNull()).groupBy("location_id")
             .agg(F.sum("p").cast("bigint").alias("pickup_trips"),
                  F.sum("d").cast("bigint").alias("dropoff_trips")))
-    known = broadcast_if_bounded(zones.select(F.col("LocationID").alias("location_id")))
+    known = zones.select(F.col("LocationID").alias("location_id"))
     return used.join(known, "location_id", "left_anti")
 
 

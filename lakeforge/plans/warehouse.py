@@ -7,12 +7,14 @@ per output.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.plans.trip_fact import FACT_COLUMNS, build_trip_fact, read_trip_fact
 from lakeforge.session import scratch_path
 from lakeforge.sinks import catalog
-from lakeforge.sinks.files import read_csv_back, write_csv, write_parquet
+from lakeforge.sinks.files import read_csv_back, refuse_overlap, write_csv, write_parquet
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import read_raw_trips
 
@@ -48,7 +50,7 @@ def export_parquet(fact: DataFrame, target: str) -> DataFrame:
 def export_partitioned(fact: DataFrame, target: str) -> DataFrame:
     """Write the fact as Parquet in year/month/day folders; returns it read back."""
     write_parquet(fact, target, partition_by=PARTITION_COLUMNS)
-    return fact.sparkSession.read.parquet(target).select(*FACT_COLUMNS)
+    return fact.sparkSession.read.schema(FACT_SCHEMA_DDL).parquet(target)
 
 
 def refresh_warehouse(spark: SparkSession, input_path: str, database: str, csv_dir: str,
@@ -56,8 +58,10 @@ def refresh_warehouse(spark: SparkSession, input_path: str, database: str, csv_d
     """End-to-end refresh: build the fact and publish every copy; returns the external table.
 
     Targets are replaced, never appended, so a rerun after a stop at any point leaves
-    one complete copy in each. A target the job reads from is refused up front.
+    one complete copy in each. Targets that overlap the input or each other are refused
+    before anything is written.
     """
+    refuse_overlap(spark, [input_path], [parquet_dir, csv_dir, external_path])
     ensure_database(spark, database)
     fact = build_trip_fact(read_raw_trips(spark, input_path, fmt))
     published = export_parquet(fact, parquet_dir)
@@ -137,11 +141,15 @@ def external_table_drop_keeps_files_job(spark: SparkSession, tables_dir: str,
 
 
 def external_table_register_job(spark: SparkSession, tables_dir: str,
-                                database: str = DEFAULT_DATABASE) -> DataFrame:
+                                database: str = DEFAULT_DATABASE, table: str | None = None,
+                                path: str | None = None) -> DataFrame:
+    """Register the fact files at ``path`` as ``table``, by default fresh ones under a new name."""
     ensure_database(spark, database)
-    folder = scratch_path(spark, "exports/fact_parquet")
-    export_parquet(read_trip_fact(spark, tables_dir), folder)
-    return catalog.register_external_table(spark, f"{database}.{REGISTERED_TABLE}", folder)
+    if path is None:
+        path = scratch_path(spark, "exports/fact_parquet")
+        export_parquet(read_trip_fact(spark, tables_dir), path)
+    return catalog.register_external_table(
+        spark, f"{database}.{table or f'{REGISTERED_TABLE}_{uuid4().hex}'}", path)
 
 
 def trip_warehouse_refresh_job(spark: SparkSession, tables_dir: str,

@@ -24,9 +24,16 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def save_managed_table(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace the managed Parquet table ``name``; returns it read by name."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Create or replace the managed Parquet table ``name``; returns it read by name.
+
+    The table exists before its rows are written, so a rerun after a stop finds it and
+    replaces whatever the stopped run has left.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name) or spark.table(name).dtypes != df.dtypes:
+        df.limit(0).write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 def save_external_table(df: DataFrame, name: str, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ before anything is deleted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
@@ -56,6 +57,24 @@ def refuse_own_input(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to overwrite {target}: the job reads {source} from it")
 
 
+def refuse_overlap(spark: SparkSession, inputs: Sequence[str], targets: Sequence[str]) -> None:
+    """Raise when a target folder is, holds or lies in an input or another target.
+
+    Jobs with several outputs call this before their first write. Only the given paths
+    are compared; of a pattern, the folder above its first wildcard.
+    """
+    def place(path: str) -> tuple[str, str]:
+        fixed = re.split(r"[*?\[{]", path)[0]
+        return _scheme_and_path(qualify(spark, fixed if fixed == path else fixed.rpartition("/")[0]))
+
+    targets_at = [(t, place(t)) for t in targets]
+    for n, (target, (scheme, path)) in enumerate(targets_at):
+        for other, (other_scheme, other_path) in [(i, place(i)) for i in inputs] + targets_at[:n]:
+            if scheme == other_scheme and (f"{path}/".startswith(f"{other_path}/")
+                                           or f"{other_path}/".startswith(f"{path}/")):
+                raise ValueError(f"refusing to overwrite {target}: it overlaps {other}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace the folder ``path`` with Parquet files of ``df``.
 

@@ -62,8 +62,11 @@ def test_trip_csv_times_read_only_in_the_declared_form(spark, folder):
 
 
 def test_raw_and_header_csv_reads(spark, folder):
+    short = _write(folder, "short.csv", "a,b\n1,2,3,4\n")
+    assert [tuple(r) for r in readers.read_csv_strings(spark, short, width=4).collect()] == [
+        ("a", "b", None, None), ("1", "2", "3", "4")]
     path = _write(folder, "t.csv", 'a,b\n1,"x,y"\n\n a ,\n')
-    raw = readers.read_csv_strings(spark, path).collect()
+    raw = readers.read_csv_strings(spark, path, width=2).collect()
     assert [tuple(r) for r in raw] == [("a", "b"), ("1", "x,y"), (" a ", None)]
     with_header = readers.read_csv_with_header(spark, path)
     assert with_header.columns == ["a", "b"] and with_header.count() == 2
