@@ -142,6 +142,18 @@ def zone_pair_average_total(fact: DataFrame, zones: DataFrame) -> DataFrame:
                  F.sum("_rows").alias("trips")))
 
 
+def borough_pair_average_total(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean total amount and trips per pickup borough and drop-off borough.
+
+    The mean is over trips, not over the averages of the boroughs' zones.
+    """
+    joined = _pairs_with_zones(fact, zones, "Borough")
+    return (joined.groupBy(F.col("p_Borough").alias("PickupBorough"),
+                           F.col("d_Borough").alias("DropBorough"))
+            .agg(F.try_divide(_pairs_total(), F.sum("_amounts")).alias("avg_total"),
+                 F.sum("_rows").alias("trips")))
+
+
 def borough_flow_counts(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup borough and drop-off borough."""
     joined = _pairs_with_zones(fact, zones, "Borough")
@@ -260,6 +272,11 @@ def zone_pair_average_total_job(spark: SparkSession, tables_dir: str) -> DataFra
                                    read_table(spark, tables_dir, "taxi_zones"))
 
 
+def borough_pair_average_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return borough_pair_average_total(read_trip_fact(spark, tables_dir),
+                                      read_table(spark, tables_dir, "taxi_zones"))
+
+
 def borough_flow_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return borough_flow_counts(read_trip_fact(spark, tables_dir),
                                read_table(spark, tables_dir, "taxi_zones"))
@@ -340,6 +357,15 @@ JOIN taxi_zones p ON p.LocationID = fact.PickupLocationId
 JOIN taxi_zones d ON d.LocationID = fact.DropLocationId
 GROUP BY p.Zone, d.Zone"""
 
+BOROUGH_PAIR_AVERAGE_TOTAL_SQL = f"""{_WITH_FACT}
+SELECT p.Borough AS PickupBorough, d.Borough AS DropBorough,
+       CAST(sum(CAST(TotalAmount AS DECIMAL(18, 2))) AS DOUBLE) / count(TotalAmount) AS avg_total,
+       count(*) AS trips
+FROM fact
+JOIN taxi_zones p ON p.LocationID = fact.PickupLocationId
+JOIN taxi_zones d ON d.LocationID = fact.DropLocationId
+GROUP BY p.Borough, d.Borough"""
+
 BOROUGH_FLOW_COUNTS_SQL = f"""{_WITH_FACT}
 SELECT p.Borough AS PickupBorough, d.Borough AS DropBorough, count(*) AS trips,
        {_EXACT_TOTAL} AS total

@@ -50,6 +50,7 @@ CASES = [
     (trip_reports.duplicate_zone_keys_job, trip_reports.DUPLICATE_ZONE_KEYS_SQL),
     (trip_reports.trip_pickup_zone_join_job, trip_reports.TRIP_PICKUP_ZONE_JOIN_SQL),
     (trip_reports.zone_pair_average_total_job, trip_reports.ZONE_PAIR_AVERAGE_TOTAL_SQL),
+    (trip_reports.borough_pair_average_total_job, trip_reports.BOROUGH_PAIR_AVERAGE_TOTAL_SQL),
     (trip_reports.location_trip_lookup_job, trip_reports.LOCATION_TRIP_LOOKUP_SQL),
     (landing.raw_line_shape_report_job, landing.RAW_LINE_SHAPE_REPORT_SQL),
     (landing.trip_file_header_check_job, landing.TRIP_FILE_HEADER_CHECK_SQL),
