@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
@@ -51,7 +52,20 @@ CLUTTER_WORDS = set("""ad ads advert advertisement advertising adverts banner br
 MAX_DEPTH = 100
 
 
-@dataclass
+# Pages of a host repeat the same few attributes, so their labels are worked out once.
+@lru_cache(maxsize=512)
+def label_of(attributes: str) -> str:
+    """Class, id and role of an opening tag, with numbers made alike."""
+    return re.sub(r"\d+", "0", " ".join(a or b or c for a, b, c in
+                                        LABEL.findall(attributes)).lower())
+
+
+@lru_cache(maxsize=4096)
+def names_clutter(label: str) -> bool:
+    return not CLUTTER_WORDS.isdisjoint(re.split(r"[^a-z]+", label))
+
+
+@dataclass(slots=True)
 class Element:
     tag: str
     label: str = ""
@@ -63,7 +77,7 @@ class Element:
 
     def clutter(self, in_article: bool) -> bool:
         return (self.tag in CLUTTER_TAGS or (self.tag == "header" and not in_article)
-                or not CLUTTER_WORDS.isdisjoint(re.split(r"[^a-z]+", self.label)))
+                or names_clutter(self.label))
 
 
 def parse(page: str) -> Element:
@@ -103,8 +117,7 @@ def parse(page: str) -> Element:
                 if open_[depth].tag in ended:
                     del open_[depth:]
                     break
-        label = " ".join(a or b or c for a, b, c in LABEL.findall(match[3])).lower()
-        element = Element(tag, re.sub(r"\d+", "0", label))
+        element = Element(tag, label_of(match[3]) if match[3] and tag not in VOID else "")
         open_[-1].parts.append(element)
         if tag in RAW and not match[3].endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
