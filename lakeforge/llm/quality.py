@@ -141,13 +141,19 @@ def fit_label_model(patterns: dict[str, int], rounds: int = 200) -> dict[str, fl
 
 
 def fit_scorer(rows: np.ndarray, fine: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    """Weights of a logistic regression towards probabilities, by Newton's method."""
+    """Weights of a logistic regression towards probabilities, by Newton's method.
+
+    Works through the rows in blocks, so only one block at a time is held in full precision.
+    """
     weights, damping = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
     damping[-1] = 1e-6
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        gradient = rows.T @ (p - fine) + damping * weights
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(damping + 1e-6)
+        gradient, curve = damping * weights, np.diag(damping + 1e-6)
+        for start in range(0, len(rows), 1024):
+            block = rows[start:start + 1024].astype(float)
+            p = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
+            gradient += block.T @ (p - fine[start:start + 1024])
+            curve += (block * (p * (1 - p))[:, None]).T @ block
         step = np.linalg.solve(curve, gradient)
         weights -= step
         if np.abs(step).max() < 1e-3:
@@ -178,11 +184,15 @@ def learn_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     highest = min(2**63 - 1, 2**64 * TRAIN_DOCS // total - 2**63)
     sample = (docs.where(draw <= F.lit(highest)).limit(TRAIN_DOCS + TRAIN_DOCS // 10)
               .select(vote(F.col(text_col)).alias("votes"), describe(F.col(text_col)).alias("x"))
-              .toArrow().to_pandas())
-    if sample.empty:
+              .toArrow())
+    if not sample.num_rows:
         return np.zeros(FEATURES + 1)
-    rows = np.frombuffer(b"".join(sample["x"]), dtype="<f4").reshape(len(sample), -1)
-    return fit_scorer(rows.astype(float), sample["votes"].map(fine).to_numpy(float))
+    rows = np.empty((sample.num_rows, FEATURES + 1), dtype="<f4")
+    for row, described in zip(rows, sample["x"]):
+        row[:] = np.frombuffer(described.as_buffer(), dtype="<f4")
+    targets = np.array([fine[v] for v in sample["votes"].to_pylist()])
+    del sample
+    return fit_scorer(rows, targets)
 
 
 def quality_of(spark: SparkSession, weights: np.ndarray, text_col: str = "text") -> Column:
