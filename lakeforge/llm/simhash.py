@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.graph import connected_components, materialize, unite
@@ -54,15 +54,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, text_col: str = "text",
-                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add ``fingerprint``, the signed form of the 64 bits."""
+def fingerprint_of(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The 64 bits of a text's fingerprint as a signed number."""
     @F.pandas_udf("long")
     def signed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts],
                                   dtype=np.uint64).view(np.int64))
 
-    return docs.withColumn("fingerprint", signed(F.col(text_col)))
+    return signed(text)
+
+
+def as_hex(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
 def bit_blocks(max_distance: int) -> list[tuple[int, int]]:
@@ -156,12 +159,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id``); repeated rows are returned as often as they come.
     """
     prints = materialize(
-        with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                          "text", shingle_words).select("id", "fingerprint"), "fingerprints")
+        docs.select(F.col(id_col).alias("id"),
+                    fingerprint_of(F.col(text_col), shingle_words).alias("fingerprint")),
+        "fingerprints")
     groups = fingerprint_groups(prints, max_distance)
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col),
-        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,14 +173,29 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents that name their near-duplicate group, one row each; columns stay.
 
-    Rows without an id cannot name a group: of those, one stays for each different text.
+    Of rows that share an id, those stay whose own text names a group, one for each
+    fingerprint. Rows without an id cannot name a group: of those, one stays for each
+    different text.
     """
     groups = materialize(near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-                         .where(F.col(id_col) == F.col("component_id"))
-                         .groupBy(F.col(id_col).alias("kept_id")).count(), "kept-documents")
-    kept = docs.join(groups, docs[id_col] == groups["kept_id"], "left_semi")
-    if not groups.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates([id_col])
+                         .select(F.col(id_col).alias("of_id"), F.col("fingerprint").alias("bits"),
+                                 (F.col(id_col) == F.col("component_id")).alias("names"))
+                         .where("of_id is not null"), "document-groups")
+    ids = groups.groupBy("of_id").agg(F.count("*").alias("rows"), F.max("names").alias("names"))
+    # Redundant documents are the smaller part, so the texts meet the shorter list of ids.
+    redundant = materialize(ids.where("not names").select("of_id"), "redundant-documents")
+    repeated = materialize(ids.where("names and rows > 1").select("of_id"), "repeated-ids")
+    kept = docs.where(F.col(id_col).isNotNull()).join(
+        redundant, docs[id_col] == redundant["of_id"], "left_anti")
+    if not repeated.isEmpty():
+        bits = max(docs.columns, key=len) + "_bits"  # longer than any name in use
+        shared = (kept.join(repeated, kept[id_col] == repeated["of_id"], "left_semi")
+                  .withColumn(bits, as_hex(fingerprint_of(F.col(text_col), shingle_words))))
+        naming = groups.where("names")
+        shared = shared.join(naming, (shared[id_col] == naming["of_id"])
+                             & (shared[bits] == naming["bits"]), "left_semi")
+        kept = kept.join(repeated, kept[id_col] == repeated["of_id"], "left_anti").union(
+            shared.dropDuplicates([id_col, bits]).drop(bits))
     unnamed = docs.where(F.col(id_col).isNull())
     return kept if unnamed.isEmpty() else kept.union(unnamed.dropDuplicates([text_col]))
 

@@ -61,6 +61,14 @@ def test_groups_and_survivors(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_survivors_that_share_an_id(spark):
+    base, other = " ".join(f"w{i}" for i in range(400)), "rivers run down from the far hills"
+    docs = docs_of(spark, [(5, base), (5, other), (5, other), (2, base), (5, "a third text of its own")])
+    kept = simhash.one_of_each_group(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [
+        (2, base), (5, "a third text of its own"), (5, other)]
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
