@@ -72,27 +72,24 @@ def clean_trips(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END
 
 
 def derive_fact(clean: DataFrame) -> DataFrame:
-    """Project cleaned records to the 14-column fact and derive duration, type and date."""
-    projected = clean.select(
-        F.col("VendorID"),
-        F.col("passenger_count").alias("PassengerCount"),
-        F.col("trip_distance").alias("TripDistance"),
-        F.col("lpep_pickup_datetime").alias("PickupTime"),
-        F.col("lpep_dropoff_datetime").alias("DropTime"),
-        F.col("PUlocationID").alias("PickupLocationId"),
-        F.col("DOlocationID").alias("DropLocationId"),
-        F.col("RatecodeID"),
-        F.col("total_amount").alias("TotalAmount"),
-        F.col("payment_type").alias("PaymentType"),
-    )
-    return (projected
-            .withColumns({
-                "TripTimeInMinutes": duration_minutes("PickupTime", "DropTime"),
-                "TripType": F.when(F.col("RatecodeID") == SHARED_RATE_CODE, "SharedTrip")
-                             .otherwise("SoloTrip"),
-            })
-            .drop("RatecodeID")
-            .withColumns(date_parts("PickupTime", "Trip")))
+    """The fact's 14 columns from cleaned records, as one projection."""
+    pickup, dropoff = "lpep_pickup_datetime", "lpep_dropoff_datetime"
+    shared = F.col("RatecodeID") == SHARED_RATE_CODE
+    values = {
+        "VendorID": F.col("VendorId"),
+        "PickupTime": F.col(pickup),
+        "DropTime": F.col(dropoff),
+        "TripTimeInMinutes": duration_minutes(pickup, dropoff),
+        **date_parts(pickup, "Trip"),
+        "PickupLocationId": F.col("PULocationID"),
+        "DropLocationId": F.col("DOLocationID"),
+        "PassengerCount": F.col("passenger_count"),
+        "TripDistance": F.col("trip_distance"),
+        "TripType": F.when(shared, "SharedTrip").otherwise("SoloTrip"),
+        "PaymentType": F.col("payment_type"),
+        "TotalAmount": F.col("total_amount"),
+    }
+    return clean.select(*[values[name].alias(name) for name in FACT_COLUMNS])
 
 
 def build_trip_fact(raw: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:

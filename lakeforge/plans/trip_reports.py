@@ -21,7 +21,7 @@ from lakeforge.sources.tables import read_table
 DATE_KEYS = ["TripYear", "TripMonth", "TripDay"]
 
 # Default view name and question for the SQL lookup over the fact.
-FACT_VIEW = "GreenTaxiTripData"
+FACT_VIEW = "clean_trips"
 LOCATION_QUESTION = ("SELECT PassengerCount, PickupTime FROM IDENTIFIER(:view) "
                      "WHERE PickupLocationID = :location")
 

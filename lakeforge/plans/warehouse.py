@@ -18,10 +18,10 @@ from lakeforge.sinks.files import read_csv_back, refuse_overlap, write_csv, writ
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import read_raw_trips
 
-DEFAULT_DATABASE = "taxi_service_warehouse"
-MANAGED_TABLE = "fact_green_taxi_trip_data_managed"
-EXTERNAL_TABLE = "fact_green_taxi_trip_data"
-REGISTERED_TABLE = "fact_green_taxi_trip_data_registered"
+DEFAULT_DATABASE = "trip_marts"
+MANAGED_TABLE = "clean_trips"
+EXTERNAL_TABLE = "clean_trips_external"
+REGISTERED_TABLE = "clean_trips_at"
 PARTITION_COLUMNS = ["TripYear", "TripMonth", "TripDay"]
 
 FACT_SCHEMA_DDL = ", ".join(f"{name} {dtype}" for name, dtype in zip(FACT_COLUMNS, [
