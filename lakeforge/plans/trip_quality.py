@@ -98,26 +98,21 @@ def _audit_stages(totals: DataFrame) -> DataFrame:
                        F.col("filled_values").cast("bigint"))
 
 
-def _filled_rows(rows: DataFrame, reason: str | None = None) -> DataFrame:
-    values = [_filled_column(c) for c in TRIP_COLUMNS]
-    if reason is None:
-        return rows.select(*values)
-    return rows.select(*values, F.lit(reason).alias("reject_reason"))
-
-
 def _row_rejects(raw: DataFrame) -> DataFrame:
-    """Rejects decided by a row alone: accuracy, then all fields missing."""
-    acc = q.passes(accuracy_predicate())
-    return union_all(_filled_rows(raw.where(~acc), "accuracy"),
-                     _filled_rows(raw.where(acc & q.all_missing_predicate(raw, TRIP_COLUMNS)),
-                                  "completeness"))
+    """Rejects decided by a row alone, from one scan: accuracy, then all fields missing."""
+    accurate = q.passes(accuracy_predicate())
+    empty = q.all_missing_predicate(raw, TRIP_COLUMNS)
+    reason = F.when(accurate, "completeness").otherwise("accuracy")
+    return raw.where(~accurate | empty).select(*[_filled_column(c) for c in TRIP_COLUMNS],
+                                               reason.alias("reject_reason"))
 
 
 def _copy_groups(raw: DataFrame) -> DataFrame:
     """Rows passing accuracy and completeness, filled, one per set of equal rows, with
     ``_copies`` counting the set."""
     acc = q.passes(accuracy_predicate())
-    passing = _filled_rows(q.drop_all_missing(raw.where(acc), TRIP_COLUMNS))
+    passing = q.drop_all_missing(raw.where(acc), TRIP_COLUMNS).select(
+        *[_filled_column(c) for c in TRIP_COLUMNS])
     return passing.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from lakeforge.functions.python import python_map
 from lakeforge.plans import trip_fact, trip_quality, warehouse
 from lakeforge.sinks import catalog
+from lakeforge.sinks.files import read_csv_back
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -61,3 +62,27 @@ def test_python_map_keeps_large_numbers_and_nulls(spark):
     rows = spark.createDataFrame([(9007199254740993,), (None,)], "x long")
     same = python_map(lambda v: v, LongType())
     assert [r[0] for r in rows.select(same(F.col("x"))).collect()] == [9007199254740993, None]
+
+
+def test_managed_table_jobs_report_the_table(spark, sf_dir):
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
+    preview = warehouse.managed_table_preview_job(spark, sf_dir)
+    assert preview.dtypes == fact.dtypes and preview.count() == 10
+    assert preview.exceptAll(fact).isEmpty()
+    described = [(r.col_name, r.data_type) for r in
+                 warehouse.table_description_job(spark, sf_dir).collect()]
+    assert described[:len(fact.dtypes)] == fact.dtypes and ("Type", "MANAGED") in described
+    dropped = warehouse.managed_table_drop_job(spark, sf_dir).collect()
+    assert [tuple(r)[1:] for r in dropped] == [(fact.count(), False, 0)]
+
+
+def test_warehouse_refresh_fills_every_target(spark, sf_dir, tmp_path):
+    fact = trip_fact.read_trip_fact(spark, sf_dir)
+    csv, parquet, external = (str(tmp_path / name) for name in ("csv", "parquet", "external"))
+    warehouse.refresh_warehouse(spark, f"{sf_dir}/taxi_trips.parquet", warehouse.DEFAULT_DATABASE,
+                                csv, parquet, external)
+    copies = [read_csv_back(spark, csv, warehouse.FACT_SCHEMA_DDL), spark.read.parquet(parquet),
+              spark.read.parquet(external),
+              spark.table(f"{warehouse.DEFAULT_DATABASE}.{warehouse.MANAGED_TABLE}")]
+    for copy in copies:
+        assert copy.count() == fact.count() and copy.exceptAll(fact).isEmpty()
