@@ -15,7 +15,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from zlib import crc32
@@ -39,7 +39,7 @@ CONTAINERS = set("html body div main article section table tbody tr td center".s
 #: An opening tag ends these open elements, up to the named boundary.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}),
         "th": ({"td", "th"}, {"tr"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
-#: Elements that never hold main text.
+#: Elements that hold no main text, unless most of a host's prose lies in them.
 CLUTTER_TAGS = RAW | set("nav footer aside form button select dialog head".split())
 #: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
 CLUTTER_WORDS = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs
@@ -76,8 +76,15 @@ class Element:
         return f"{self.tag}.{self.label}" if self.label else self.tag
 
     def clutter(self, in_article: bool) -> bool:
-        return (self.tag in CLUTTER_TAGS or (self.tag == "header" and not in_article)
-                or names_clutter(self.label))
+        """Whether tag or name speak of clutter; one that holds most prose is kept all the same."""
+        return self.tag not in ("html", "body") and (
+            self.tag in CLUTTER_TAGS or (self.tag == "header" and not in_article)
+            or names_clutter(self.label))
+
+    def contains(self, in_article: bool) -> bool:
+        """Whether a wrapper has a node for this element, not only its text."""
+        return (self.tag in CONTAINERS or self.clutter(in_article)
+                or any(isinstance(p, Element) and p.tag in BLOCKS for p in self.parts))
 
 
 def parse(page: str) -> Element:
@@ -141,9 +148,9 @@ def outline(element: Element, in_article: bool = False) -> list:
     for part in element.parts:
         if isinstance(part, str):
             text = part.strip()
-        elif part.clutter(in_article) or part.tag == "a":
+        elif part.tag == "a" or part.tag in RAW:
             continue
-        elif part.tag in CONTAINERS:
+        elif part.contains(in_article):
             children = merge_children(children, [outline(part, in_article)], same_page=True)
             continue
         else:
@@ -193,26 +200,51 @@ def merge(left: list, right: list, same_page: bool = False) -> list:
             merge_children(left[4], right[4], same_page)]
 
 
-def content_path(wrapper: list) -> list[str]:
-    """Keys from the root to the content region."""
-    def prose(node: list, only_varying: bool) -> int:
+def content_path(wrapper: list) -> tuple[list[str], list[str]]:
+    """Keys from the root to the content region, and on to where most of the prose lies.
+
+    Elements on the way are content whatever their tag or name; other clutter counts for nothing.
+    """
+    def prose(node: list) -> int:
         varies = not only_varying or node[1] == 1 or node[2] == 0
-        return varies * node[3] + sum(prose(c, only_varying) for c in node[4])
+        return varies * node[3] + sum(prose(c) for c in node[4])
+
+    def content(node: list, in_article: bool) -> int:
+        tag, _, label = node[0].partition(".")
+        whole = prose(node)
+        if 2 * whole <= total and Element(tag, label).clutter(in_article):
+            return 0
+        in_article |= is_article(node[0])
+        return whole - sum(prose(c) - content(c, in_article) for c in node[4])
 
     # Where nothing varies, the host's pages are copies of each other.
-    only_varying = prose(wrapper, True) > 0
-    path, node = [wrapper[0]], wrapper
+    only_varying = True
+    only_varying = prose(wrapper) > 0
+    total = prose(wrapper)
+    region, node, in_article = [wrapper[0]], wrapper, False
     while node[4]:
-        inner = max(node[4], key=lambda c: prose(c, only_varying))
-        if prose(inner, only_varying) < 0.7 * prose(node, only_varying) or not inner[3] + len(inner[4]):
+        inner = max(node[4], key=lambda c: content(c, in_article))
+        held = content(inner, in_article)
+        if not held or held < 0.7 * content(node, in_article):
             break
-        path.append(inner[0])
+        region.append(inner[0])
         node = inner
-    return path
+        in_article |= is_article(node[0])
+    most = []
+    while node := next((c for c in node[4] if 2 * prose(c) > total), None):
+        most.append(node[0])
+    return region, most
+
 
+def is_article(key: str) -> bool:
+    return key.partition(".")[0] in ("article", "main")
 
-def blocks(element: Element, in_article: bool = False) -> list[str]:
-    """Texts of the element's blocks in page order, without clutter."""
+
+def blocks(element: Element, in_article: bool = False, most: Sequence[str] = ()) -> list[str]:
+    """Texts of the element's blocks in page order, without clutter.
+
+    ``most`` has the keys of elements, each within the one before, that are not clutter.
+    """
     found: list[str] = []
     inline: list[str] = []
 
@@ -221,29 +253,31 @@ def blocks(element: Element, in_article: bool = False) -> list[str]:
             found.append(text)
         inline.clear()
 
-    def read(element: Element, in_article: bool) -> None:
+    def read(element: Element, in_article: bool, most: Sequence[str]) -> None:
         in_article |= element.tag in ("article", "main")
         for part in element.parts:
             if isinstance(part, str):
                 inline.append(part)
-            elif part.clutter(in_article):
                 continue
-            elif part.tag in BLOCKS:
+            further = most[1:] if (known := len(most) > 0 and part.key == most[0]) else ()
+            if part.clutter(in_article) and not known:
+                continue
+            if part.tag in BLOCKS:
                 close()
-                read(part, in_article)
+                read(part, in_article, further)
                 close()
             else:
                 spaced = part.tag in ("br", "td", "th")
                 inline.append(" " * spaced)
-                read(part, in_article)
+                read(part, in_article, further)
                 inline.append(" " * spaced)
 
-    read(element, in_article)
+    read(element, in_article, most)
     close()
     return found
 
 
-def main_text(page: str | None, path: list[str]) -> str:
+def main_text(page: str | None, path: Sequence[Sequence[str]]) -> str:
     """The text of a page's content region, blocks parted by an empty line.
 
     Pages that lack the host's region are read by their own outline.
@@ -251,10 +285,12 @@ def main_text(page: str | None, path: list[str]) -> str:
     root = parse(page or "")
     for way in (path, None):
         regions = [root]
-        for key in (way or content_path(outline(root)))[1:]:
+        region, most = way or content_path(outline(root))
+        for key in region[1:]:
             regions = [p for r in regions for p in r.parts
                        if isinstance(p, Element) and p.key == key]
-        if text := "\n\n".join(b for r in regions for b in blocks(r)):
+        in_article = any(map(is_article, region))
+        if text := "\n\n".join(b for r in regions for b in blocks(r, in_article, most)):
             return text
     return "\n\n".join(blocks(root))
 
@@ -288,7 +324,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 .groupBy("host", "lot").applyInPandas(combine, schema)
                 .groupBy("host").applyInPandas(combine, schema))
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<array<string>>")
     def region(wrappers: pd.Series) -> pd.Series:
         return wrappers.map(lambda w: content_path(json.loads(w)))
 

@@ -92,6 +92,10 @@ def test_license_notices(spark):
      "<div class='comments'>no</div><footer>f</footer>", "T\n\na b c & d\n\ne"),
     ("<div id=sidebar>x</div><div class=post><p>only text</p><script>var a='</p>'</script></div>",
      "only text"),
+    ("<body class='home has-sidebar'><form><div class='share'>x</div><p>text of a page</p></form>",
+     "text of a page"),
+    ("<article><p>first part</p><div class='notice body'><p>the longer part</p></div></article>",
+     "first part\n\nthe longer part"),
     (None, ""), ("", ""), ("plain", "plain"), ("<div>" * 3000 + "deep", "deep")])
 def test_main_text_of_single_pages(page, text):
     assert html.main_text(page, html.content_path(html.outline(html.parse(page or "")))) == text
