@@ -3,8 +3,8 @@
 Pages of one host share a template. Their element trees are aligned by simple tree matching
 and merged into one tree, the host's wrapper: elements that say the same on all pages belong
 to the template, those that vary are slots. The content region is the innermost container
-that holds most of the varying prose; each page's text is then read from that region,
-without the menus, adverts, forms and the like that lie inside it.
+that holds all of the varying prose, clutter aside; each page's text is then read from that
+region, without the menus, adverts, forms and the like that lie inside it.
 
 Wrappers are merged per batch, then per group of batches, then per host, so that a host
 with very many pages is spread over tasks; a wrapper is as small as a page's outline.
@@ -141,17 +141,21 @@ def parse(page: str) -> Element:
 
 # A wrapper node is [key, pages, mark, characters, children]; the mark is a checksum of the
 # text, or 0 once the text has varied.
-def outline(element: Element, in_article: bool = False) -> list:
-    """A page's own wrapper: its containers, with the prose that lies directly in each."""
+def outline(element: Element, in_article: bool = False, in_clutter: bool = False) -> list:
+    """A page's own wrapper: its containers, with the prose that lies directly in each.
+
+    Links in clutter are no prose.
+    """
     in_article |= element.tag in ("article", "main")
     children, mark, chars = [], 1, 0
     for part in element.parts:
         if isinstance(part, str):
             text = part.strip()
-        elif part.tag == "a" or part.tag in RAW:
+        elif part.tag in RAW or (in_clutter and part.tag == "a"):
             continue
-        elif part.contains(in_article):
-            children = merge_children(children, [outline(part, in_article)], same_page=True)
+        elif in_clutter or part.contains(in_article):
+            own = outline(part, in_article, in_clutter or part.clutter(in_article))
+            children = merge_children(children, [own], same_page=True)
             continue
         else:
             text = " ".join(blocks(part, in_article))
@@ -206,7 +210,8 @@ def content_path(wrapper: list) -> tuple[list[str], list[str]]:
     Elements on the way are content whatever their tag or name; other clutter counts for nothing.
     """
     def prose(node: list) -> int:
-        varies = not only_varying or node[1] == 1 or node[2] == 0
+        # Text that few pages share is theirs, not the template's.
+        varies = not only_varying or node[2] == 0 or node[1] == 1 or 2 * node[1] <= wrapper[1]
         return varies * node[3] + sum(prose(c) for c in node[4])
 
     def content(node: list, in_article: bool) -> int:
@@ -225,7 +230,7 @@ def content_path(wrapper: list) -> tuple[list[str], list[str]]:
     while node[4]:
         inner = max(node[4], key=lambda c: content(c, in_article))
         held = content(inner, in_article)
-        if not held or held < 0.7 * content(node, in_article):
+        if not held or held < content(node, in_article):
             break
         region.append(inner[0])
         node = inner

@@ -96,6 +96,10 @@ def test_license_notices(spark):
      "text of a page"),
     ("<article><p>first part</p><div class='notice body'><p>the longer part</p></div></article>",
      "first part\n\nthe longer part"),
+    ("<article><h1>T</h1><p>lead</p><div class=body><p>by far the longest part</p></div></article>",
+     "T\n\nlead\n\nby far the longest part"),
+    ("<nav><ul><li><a>a menu of many words</a></ul></nav><div><a>Title</a><div>text</div></div>",
+     "Title\n\ntext"),
     (None, ""), ("", ""), ("plain", "plain"), ("<div>" * 3000 + "deep", "deep")])
 def test_main_text_of_single_pages(page, text):
     assert html.main_text(page, html.content_path(html.outline(html.parse(page or "")))) == text
