@@ -4,7 +4,8 @@ Pages of one host share a template. Their element trees are aligned by simple tr
 and merged into one tree, the host's wrapper: elements that say the same on all pages belong
 to the template, those that vary are slots. The content region is the innermost container
 that holds all of the varying prose, clutter aside; each page's text is then read from that
-region, without the menus, adverts, forms and the like that lie inside it.
+region, without the menus, adverts, forms and the like that lie inside it, and without the
+blocks that most pages of the host repeat word for word.
 
 Wrappers are merged per batch, then per group of batches, then per host, so that a host
 with very many pages is spread over tasks; a wrapper is as small as a page's outline.
@@ -15,9 +16,10 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -50,6 +52,8 @@ CLUTTER_WORDS = set("""ad ads advert advertisement advertising adverts banner br
 
 
 MAX_DEPTH = 100
+#: A block is the template's if at least so many different pages of a host, and most of them, have it.
+TEMPLATE_PAGES = 3
 
 
 # Pages of a host repeat the same few attributes, so their labels are worked out once.
@@ -250,15 +254,21 @@ def blocks(element: Element, in_article: bool = False, most: Sequence[str] = ())
 
     ``most`` has the keys of elements, each within the one before, that are not clutter.
     """
-    found: list[str] = []
+    return [text for _, text in keyed_blocks(element, in_article, most)]
+
+
+def keyed_blocks(element: Element, in_article: bool = False, most: Sequence[str] = (),
+                 with_clutter: bool = False) -> list[tuple[str, str]]:
+    """Key and text of each of the element's blocks; those of clutter, if wanted, come early."""
+    found: list[tuple[str, str]] = []
     inline: list[str] = []
 
-    def close() -> None:
+    def close(key: str) -> None:
         if text := " ".join(entities.unescape("".join(inline)).split()):
-            found.append(text)
+            found.append((key, text))
         inline.clear()
 
-    def read(element: Element, in_article: bool, most: Sequence[str]) -> None:
+    def read(element: Element, key: str, in_article: bool, most: Sequence[str]) -> None:
         in_article |= element.tag in ("article", "main")
         for part in element.parts:
             if isinstance(part, str):
@@ -266,26 +276,36 @@ def blocks(element: Element, in_article: bool = False, most: Sequence[str] = ())
                 continue
             further = most[1:] if (known := len(most) > 0 and part.key == most[0]) else ()
             if part.clutter(in_article) and not known:
+                if with_clutter:
+                    found.extend(keyed_blocks(part, in_article, with_clutter=True))
                 continue
             if part.tag in BLOCKS:
-                close()
-                read(part, in_article, further)
-                close()
+                close(key)
+                read(part, part.key, in_article, further)
+                close(part.key)
             else:
                 spaced = part.tag in ("br", "td", "th")
                 inline.append(" " * spaced)
-                read(part, in_article, further)
+                read(part, key, in_article, further)
                 inline.append(" " * spaced)
 
-    read(element, in_article, most)
-    close()
+    read(element, element.key, in_article, most)
+    close(element.key)
     return found
 
 
-def main_text(page: str | None, path: Sequence[Sequence[str]]) -> str:
+def block_id(key: str, text: str) -> int:
+    """64 bits that stand for a block: its element and its text."""
+    return int.from_bytes(blake2b(f"{key} {text}".encode("utf-8", "surrogatepass"),
+                                  digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str | None, path: Sequence[Sequence[str]],
+              template: Collection[int] = ()) -> str:
     """The text of a page's content region, blocks parted by an empty line.
 
-    Pages that lack the host's region are read by their own outline.
+    Pages that lack the host's region are read by their own outline. Blocks of the template
+    are left out, unless the page has no others.
     """
     root = parse(page or "")
     for way in (path, None):
@@ -295,9 +315,12 @@ def main_text(page: str | None, path: Sequence[Sequence[str]]) -> str:
             regions = [p for r in regions for p in r.parts
                        if isinstance(p, Element) and p.key == key]
         in_article = any(map(is_article, region))
-        if text := "\n\n".join(b for r in regions for b in blocks(r, in_article, most)):
-            return text
-    return "\n\n".join(blocks(root))
+        if found := [b for r in regions for b in keyed_blocks(r, in_article, most)]:
+            break
+    else:
+        found = keyed_blocks(root)
+    own = [b for b in found if block_id(*b) not in template] if len(template) else found
+    return "\n\n".join(text for _, text in own or found)
 
 
 def host_of(url: Column) -> Column:
@@ -305,17 +328,38 @@ def host_of(url: Column) -> Column:
                       F.lit(""))
 
 
+def template_blocks(pages: DataFrame) -> DataFrame:
+    """``(on_host, template)``: ids of the blocks that most different pages of a host have.
+
+    ``pages`` has ``host`` and ``blocks``, the sorted ids of a page's blocks; pages with the
+    same blocks count once.
+    """
+    different = pages.distinct()
+    counts = (different.select("host", F.explode("blocks").alias("block")).groupBy("host", "block")
+              .agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES))
+    hosts = different.groupBy(F.col("host").alias("on_host")).agg(F.count("*").alias("n_pages"))
+    return (counts.join(hosts, (counts["host"] == hosts["on_host"]) & (2 * counts["n"] > hosts["n_pages"]))
+            .groupBy("on_host").agg(F.collect_list("block").alias("template")))
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``(of_host, path)`` for every host of ``(host, html)``: where its content lies."""
+    """``(of_host, path, template)`` for every host of ``(host, html)``: where its content lies,
+    and the blocks that are not content."""
     def outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for n, batch in enumerate(batches):
             wrappers: dict[str, list] = {}
+            blocks_of = []
             for host, page in zip(batch["host"], batch["html"]):
-                own = outline(parse(page or ""))
+                root = parse(page or "")
+                own = outline(root)
                 wrappers[host] = merge(wrappers[host], own) if host in wrappers else own
+                blocks_of.append(sorted({block_id(*b) for b in keyed_blocks(root, with_clutter=True)}))
+            yield pd.DataFrame({"host": list(batch["host"]), "lot": None, "wrapper": None,
+                                "blocks": blocks_of})
             yield pd.DataFrame({"host": list(wrappers), "lot": [crc32(
                 f"{n} {len(batch)} {batch['html'].iloc[0]}".encode("utf-8", "surrogatepass")) % 64]
-                * len(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]})
+                * len(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()],
+                "blocks": None})
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
         whole = None
@@ -325,7 +369,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return rows[["host", "lot"]].head(1).assign(wrapper=json.dumps(whole))
 
     schema = "host string, lot int, wrapper string"
-    wrappers = (pages.mapInPandas(outlines, schema)
+    read = materialize(pages.mapInPandas(outlines, f"{schema}, blocks array<long>"), "outlines")
+    template = template_blocks(read.where("blocks is not null").select("host", "blocks"))
+    wrappers = (read.where("wrapper is not null").drop("blocks")
                 .groupBy("host", "lot").applyInPandas(combine, schema)
                 .groupBy("host").applyInPandas(combine, schema))
 
@@ -333,7 +379,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def region(wrappers: pd.Series) -> pd.Series:
         return wrappers.map(lambda w: content_path(json.loads(w)))
 
-    return wrappers.select(F.col("host").alias("of_host"), region("wrapper").alias("path"))
+    return (wrappers.select(F.col("host").alias("of_host"), region("wrapper").alias("path"))
+            .join(template, F.col("of_host") == F.col("on_host"), "left").drop("on_host"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -347,12 +394,12 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     wrappers = materialize(induce_wrappers(keyed.select("host", "html")), "wrappers")
 
     @F.pandas_udf("string")
-    def text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, list(path)) for page, path in zip(pages, paths)],
-                         dtype=object)
+    def text(pages: pd.Series, paths: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page, list(path), () if template is None else set(template))
+                          for page, path, template in zip(pages, paths, templates)], dtype=object)
 
     return keyed.join(wrappers, keyed["host"] == wrappers["of_host"]).select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), text("html", "path").alias("text"))
+        F.col("id").alias(id_col), F.col("url").alias(url_col), text("html", "path", "template").alias("text"))
 
 
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,6 +114,17 @@ def test_wrapper_of_a_host(spark):
         *((i, (f"Story {i} " * 9).strip()) for i in range(6)), (9, ""), (9, "")]
 
 
+def test_repeated_sentence_of_a_host_is_no_content(spark):
+    page = "<article><p>Story {0}</p><p>Ever the same.</p><p>More of {0}</p></article>"
+    rows = [(i, "http://h.example/x", page.format(i)) for i in range(4)]
+    # Copies of one page do not make its text a template.
+    rows += [(i, "http://copies.example/x", page.format("it")) for i in range(4, 8)]
+    found = html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        **{i: f"Story {i}\n\nMore of {i}" for i in range(4)},
+        **{i: "Story it\n\nEver the same.\n\nMore of it" for i in range(4, 8)}}
+
+
 def test_monotone_sequence():
     for top in (0, 50, 90_000):
         values = np.sort(np.random.default_rng(top).integers(0, top + 1, 700))
