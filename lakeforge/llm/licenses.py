@@ -1,12 +1,13 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-A logistic regression on word n-grams names the licence family of a line, or ``unknown``.
-It is fitted on the notices below and on sentences that use the same words for other
-purposes. Its confidence limit is calibrated on sentences left out of the fit: it lies above
-what any of them reaches for a family. A predicted family counts only if the line also holds
-most of one of that family's notices.
+A notice may be wrapped: each line is read with what follows it in its paragraph. Such a
+passage names a licence family if it holds most of one of that family's notices, and it may
+name several. A logistic regression on word n-grams then tells licensing from other text. It is
+fitted on the notices below and on sentences that use the same words for other purposes. Its
+confidence limit is calibrated on sentences left out of the fit: it lies above what any of them
+reaches for a family.
 
-Only lines with one of ``CUES`` are classified. No notice can be confirmed without one, so
+Only passages with one of ``CUES`` are looked at. No notice can be confirmed without one, so
 this saves work and loses nothing. All steps are DataFrame operations inside the JVM.
 """
 
@@ -25,6 +26,9 @@ from lakeforge.sources.tables import read_table
 UNKNOWN = "unknown"
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+#: Lines and characters read on after a line; more than the longest notice takes.
+NEXT_LINES, NEXT_CHARS = 40, 400
+LINE_BREAK = r"\r\n|[\r\n]"
 
 #: Standard notices by licence family. Numbers match any number.
 NOTICES = {
@@ -101,7 +105,7 @@ OTHER_SENTENCES = (
     "The licence fee pays for radio and television",
 )
 #: Beginnings of words of which every notice holds at least one.
-CUES = "licen|reserved|permission|permitted|public domain"
+CUES = r"licen|reserved|permission|permitted|public[^\p{L}]+domain"
 
 
 def words(text: Column) -> Column:
@@ -151,50 +155,101 @@ def fit_classifier(spark: SparkSession) -> tuple[PipelineModel, float]:
 
 
 def classified(lines: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replace ``family`` by the most likely one and add its ``probability``."""
+    """Replace ``family`` by the most likely one and add its ``probability``, and the
+    ``chances`` of all labels."""
     labels = F.array(*[F.lit(label) for label in model.stages[0].labels])
     vectors = model.stages[1].transform(lines.drop("family"))
     chances = model.stages[2].transform(vectors)
     return (chances.withColumn("family", F.element_at(labels, F.col("prediction").cast("int") + 1))
-            .withColumn("probability", F.array_max(vector_to_array("probability")))
+            .withColumn("chances", vector_to_array("probability"))
+            .withColumn("probability", F.array_max("chances"))
             .drop("features", "rawPrediction", "prediction"))
 
 
-def notice_runs(spark: SparkSession) -> DataFrame:
-    """``(family, notices)``: each notice as its runs of five words."""
+def notice_runs(spark: SparkSession) -> Column:
+    """A constant array of ``(family, notices)``: each notice as its runs of five words."""
     known = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
-    return (spark.createDataFrame(known, "family string, notice string").groupBy("family")
+    rows = (spark.createDataFrame(known, "family string, notice string").groupBy("family")
             .agg(F.collect_list(runs(words(F.col("notice")), SHINGLE_WORDS)).alias("notices")))
+    return F.array(*[F.struct(F.lit(family).alias("family"), F.array(*[
+        F.array(*map(F.lit, notice)) for notice in notices]).alias("notices"))
+        for family, notices in rows.collect()])
+
+
+def passages(text: Column) -> Column:
+    """``(line_no, line, next)`` of every line that holds a cue, alone or with the text after it.
+
+    ``next`` is the beginning of what follows the line in its paragraph.
+    """
+    def following(heads: Column, i: Column) -> Column:
+        lines = F.concat(F.lit("\n"), F.array_join(F.slice(heads, i + 2, NEXT_LINES), "\n"), F.lit("\n"))
+        return F.left(F.get(F.split(lines, r"\n[^\S\n]*\n", 2), F.lit(0)), F.lit(NEXT_CHARS))
+
+    def with_next(both: Column) -> Column:
+        lines, heads = both["lines"], both["heads"]
+        numbers = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: _with_cue(
+            F.concat(F.get(lines, i), following(heads, i))))
+        return F.transform(numbers, lambda i: F.struct(
+            i.alias("line_no"), F.get(lines, i).alias("line"), following(heads, i).alias("next")))
+
+    # Bound inside lambdas, so that a text is split once and not for every line.
+    split = F.transform(F.array(F.split(text, LINE_BREAK)), lambda lines: F.struct(
+        lines.alias("lines"), F.transform(lines, lambda line: F.left(line, F.lit(NEXT_CHARS))).alias("heads")))
+    return F.flatten(F.transform(split, with_next))
+
+
+def _padded(tokens: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+
+
+def _share(notice: Column, padded: Column) -> Column:
+    """The part of a notice's runs that the words hold."""
+    return F.size(F.filter(notice, lambda run: F.contains(
+        padded, F.concat(F.lit(" "), run, F.lit(" "))))) / F.size(notice)
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per licence notice: id, ``line_no`` (from 0), ``family``, ``probability``,
-    ``similarity`` to the nearest notice of the family, and the ``line``.
+    """One row per line in which a notice begins and licence family: id, ``line_no`` (from 0),
+    ``family``, its ``probability``, ``similarity`` to the nearest notice of the family, and
+    the ``line``.
 
-    Similarity is the share of the notice's runs of five words that the line holds.
+    Similarity is the share of the notice's runs of five words that the line holds, together
+    with the lines after it if the notice is wrapped.
     Documents without a notice, null and empty texts give no row; repeated documents are
     reported as often as they come.
     """
     spark = docs.sparkSession
     model, limit = fit_classifier(spark)
     lines = (docs.where(_with_cue(F.col(text_col)))
-             .select(F.col(id_col).alias("id"),
-                     F.posexplode(F.split(F.col(text_col), r"\r\n|[\r\n]")).alias("line_no", "line"))
-             .where(_with_cue(F.col("line"))))
-    templates = notice_runs(spark)
+             .select(F.col(id_col).alias("id"), F.inline(passages(F.col(text_col)))))
     # Written out once: later steps use the words many times over.
-    lines = materialize(lines.withColumn("words", words(F.col("line"))), "license-lines")
-    found = classified(_with_ngrams(lines), model).where(
-        (F.col("family") != UNKNOWN) & (F.col("probability") > limit))
-    # Notices shorter than five words are compared as a whole, at their own length.
-    padded = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    similarity = F.array_max(F.transform("notices", lambda notice: F.size(F.filter(
-        notice, lambda run: F.contains(padded, F.concat(F.lit(" "), run, F.lit(" ")))))
-        / F.size(notice)))
-    return (found.join(F.broadcast(templates), "family").withColumn("similarity", similarity)
-            .where(F.col("similarity") >= MIN_SIMILARITY)
-            .select(F.col("id").alias(id_col), "line_no", "family", "probability", "similarity",
-                    "line"))
+    lines = materialize(lines.select("id", "line_no", "line", words(F.col("line")).alias("own"),
+                                     words(F.col("next")).alias("next"))
+                        .withColumn("own_text", _padded(F.col("own")))
+                        .withColumn("next_text", _padded(F.col("next")))
+                        .withColumn("text", _padded(F.concat("own", "next"))), "license-lines")
+
+    def similarity(notice: Column) -> Column:
+        # A wrapped notice belongs to the last line from which on it is confirmed.
+        alone, wrapped = _share(notice, F.col("own_text")), _share(notice, F.col("text"))
+        return (F.when(alone >= MIN_SIMILARITY, F.struct(alone.alias("share"), F.lit(False).alias("wrapped")))
+                .when((wrapped >= MIN_SIMILARITY)
+                      & (_share(notice, F.col("next_text")) < MIN_SIMILARITY),
+                      F.struct(wrapped.alias("share"), F.lit(True).alias("wrapped"))))
+
+    confirmed = (lines.select("*", F.inline(notice_runs(spark)))
+                 .withColumn("best", F.array_max(F.transform("notices", similarity)))
+                 .where("best is not null")
+                 .select("id", "line_no", "line", F.col("family").alias("named"), "best",
+                         F.when(F.col("best.wrapped"), F.concat("own", "next"))
+                         .otherwise(F.col("own")).alias("words")))
+    labels = F.array(*[F.lit(label) for label in model.stages[0].labels])
+    chance = lambda label: F.element_at("chances", F.array_position(labels, label).cast("int"))
+    return (classified(_with_ngrams(confirmed), model)
+            .where(1 - chance(F.lit(UNKNOWN)) > limit)
+            .select(F.col("id").alias(id_col), "line_no", F.col("named").alias("family"),
+                    chance(F.col("named")).alias("probability"),
+                    F.col("best.share").alias("similarity"), "line"))
 
 
 def license_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,6 +87,21 @@ def test_license_notices(spark):
     assert found == {(1, 1, "mit"), (3, 0, "apache")}
 
 
+def test_wrapped_and_joint_license_notices(spark):
+    bsd = ("Copyright (c) 2020, A. Author\nAll rights reserved.\n\n"
+           "Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n")
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0"
+    parted = "Released under the\n\nMIT License"
+    docs = spark.createDataFrame(list(enumerate([bsd, gpl, both, parted])), "doc_id int, text string")
+    found = sorted((r.doc_id, r.line_no, r.family) for r in licenses.license_notices(docs).collect())
+    assert found == [(0, 1, "all-rights-reserved"), (0, 3, "bsd"), (1, 1, "gpl"),
+                     (2, 0, "apache"), (2, 0, "mit")]
+
+
 @pytest.mark.parametrize("page, text", [
     ("<body><nav><a>Home</a></nav><article><h1>T</h1><p>a  b<br>c &amp; d<p>e</article>"
      "<div class='comments'>no</div><footer>f</footer>", "T\n\na b c & d\n\ne"),
