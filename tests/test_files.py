@@ -88,6 +88,19 @@ def test_text_lines_keep_numbers_and_carriage_returns(spark, folder):
     assert [(r.line_no, r.line) for r in rows] == [(1, "h\r"), (2, "\r"), (3, "x\r")]
 
 
+def test_text_lines_of_one_file_are_read_by_several_tasks(spark, folder):
+    _write(folder, "long.csv", "".join(f"line {i}\n" for i in range(1, 5001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = read_text_lines(spark, os.path.join(folder, "long.csv")).withColumn(
+            "task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.line_no, r.line) for r in rows) == [(i, f"line {i}") for i in range(1, 5001)]
+    assert len({r.task for r in rows}) > 1
+
+
 def _fact(spark, sf_dir):
     return trip_fact.read_trip_fact(spark, sf_dir)
 
