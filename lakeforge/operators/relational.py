@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeforge.sinks.files import write_once
+
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """Rename every column to ``prefix + name``, so one table can join twice in two roles."""
@@ -53,6 +55,58 @@ def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> Data
     return expanded.drop("_times", "_chunk", "_copies", "_copy")
 
 
+def count_copies(**sides: DataFrame) -> DataFrame:
+    """Every distinct row of the given frames, with how often each frame holds it.
+
+    The frames share one schema; the counts are named ``<side>_copies``. Null equals null
+    and NaN equals NaN. Equal rows are counted before the one shuffle, so a row that is
+    repeated very often is no burden to a task.
+    """
+    columns = next(iter(sides.values())).columns
+    tagged = union_all(*[df.withColumn("_side", F.lit(side)) for side, df in sides.items()])
+    return tagged.groupBy(*columns).agg(*[
+        F.count(F.when(F.col("_side") == side, 1)).alias(f"{side}_copies") for side in sides])
+
+
+def one_row_per_key(lookup: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per non-null ``key``: the first by ``order`` (code points, nulls last).
+
+    The columns are the key and those of ``order``, whose values come from the same row.
+    """
+    ranked = F.struct(*[part for c in order for part in (
+        F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    return (lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(ranked).alias("_first"))
+            .select(key, *[F.col(f"_first.`{c}`").alias(c) for c in order]))
+
+
+def with_earlier(df: DataFrame, value: str, total: str, order: str, block: Column,
+                 keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``total`` (``sum`` or ``max``) of ``value`` over all rows earlier by ``order``.
+
+    The column is named ``earlier``; it is null where nothing comes before. Rows compare
+    within ``keys``, and ``order`` is unique there. A window over a whole key would fill one
+    task if most rows share it, so each key is cut into blocks: ``block``, an expression that
+    never falls as ``order`` rises. Blocks are totalled first, those totals are run up per key,
+    and the windows over rows stay inside a block. The rows are read twice, so they are written
+    to the scratch folder first.
+    """
+    combine = {"sum": F.sum, "max": F.max}[total]
+    cut = write_once(df.withColumn("_block", block), "running-totals")
+    blocks = cut.groupBy(*keys, "_block").agg(combine(value).alias("_total"))
+    before = (Window.partitionBy(*keys).orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    opening = blocks.select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                            F.col("_block").alias("_of_block"), combine("_total").over(before).alias("_opening"))
+    same = F.col("_block") == F.col("_of_block")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    inside = (Window.partitionBy(*keys, "_block").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    here, opened = combine(value).over(inside), F.col("_opening")
+    both = F.greatest(here, opened) if total == "max" else F.coalesce(here + opened, here, opened)
+    return (cut.join(opening, same).withColumn("earlier", both).select(*df.columns, "earlier"))
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate inputs by column name, keeping duplicates (no shuffle)."""
     out = dfs[0]

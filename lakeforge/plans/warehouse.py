@@ -10,11 +10,14 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeforge.operators.relational import count_copies
 from lakeforge.plans.trip_fact import FACT_COLUMNS, build_trip_fact, read_trip_fact
 from lakeforge.session import scratch_path
 from lakeforge.sinks import catalog
-from lakeforge.sinks.files import read_csv_back, refuse_overlap, write_csv, write_parquet
+from lakeforge.sinks.files import (qualify, read_csv_back, refuse_overlap, write_csv,
+                                   write_parquet)
 from lakeforge.sources.tables import table_path
 from lakeforge.sources.trips import read_raw_trips
 
@@ -70,6 +73,41 @@ def refresh_warehouse(spark: SparkSession, input_path: str, database: str, csv_d
     return catalog.save_external_table(published, f"{database}.{EXTERNAL_TABLE}", external_path)
 
 
+def read_published_copies(spark: SparkSession, database: str, csv_dir: str, parquet_dir: str,
+                          external_path: str) -> dict[str, DataFrame]:
+    """Every copy that ``refresh_warehouse`` publishes, each read back on its own.
+
+    The external table is read by name; it must also lie at its path, or the refresh and the
+    catalog disagree about where its rows are.
+    """
+    external = f"{database}.{EXTERNAL_TABLE}"
+    if qualify(spark, catalog.table_location(spark, external)) != qualify(spark, external_path):
+        raise ValueError(f"{external} does not lie at {external_path}")
+    return {"csv_folder": read_csv_back(spark, csv_dir, FACT_SCHEMA_DDL),
+            "parquet_folder": spark.read.parquet(parquet_dir),
+            "managed_table": spark.table(f"{database}.{MANAGED_TABLE}"),
+            "external_table": spark.table(external)}
+
+
+def check_copies(fact: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
+    """Compare copies of the fact with it, row by row: rows, missing rows, extra rows.
+
+    Equal rows each count. One aggregation over all copies finds how often each holds every
+    distinct row; nothing is written.
+    """
+    held = count_copies(fact=fact, **{name: copy.select(*fact.columns) for name, copy in copies.items()})
+    sums = {}
+    for name in copies:
+        more = F.col(f"{name}_copies") - F.col("fact_copies")
+        sums |= {f"{name}_rows": F.col(f"{name}_copies"), f"{name}_missing": F.greatest(-more, F.lit(0)),
+                 f"{name}_extra": F.greatest(more, F.lit(0))}
+    totals = held.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in sums.items()])
+    return totals.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("copy"), F.col(f"{name}_rows").alias("rows"),
+        F.col(f"{name}_missing").alias("missing_rows"), F.col(f"{name}_extra").alias("extra_rows"))
+        for name in copies])))
+
+
 # Jobs over the landed tables of ``tables_dir``; targets default to fresh folders in
 # the shared scratch area.
 

@@ -14,6 +14,8 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeforge.session import scratch_path
+
 # Zone-less timestamps keep all six fraction digits through CSV.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -40,6 +42,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _scheme_and_path(uri: str) -> tuple[str, str]:
     parsed = urlparse(uri)
     return parsed.scheme or "file", unquote(parsed.path).rstrip("/")
@@ -93,6 +101,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
         df.write.mode("overwrite").parquet(path)
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared scratch folder and read it back, so that several uses
+    of it do not compute it again."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with CSV part files, each with a header line.
 

@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from lakeforge.plans import employees, lake, landing, trip_fact, trip_quality, trip_reports
+from lakeforge.plans import (employees, fact_store, lake, landing, star_schema, trip_demand,
+                             trip_fact, trip_quality, trip_reports)
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -58,6 +59,13 @@ CASES = [
     (lake.lake_small_files_report_job, lake.LAKE_SMALL_FILES_REPORT_SQL),
     (lake.unloaded_trip_files_job, lake.UNLOADED_TRIP_FILES_SQL),
     (lake.orphan_trip_sources_job, lake.ORPHAN_TRIP_SOURCES_SQL),
+    (fact_store.late_day_changes_job, fact_store.LATE_DAY_CHANGES_SQL),
+    (star_schema.zone_dimension_job, star_schema.ZONE_DIMENSION_SQL),
+    (star_schema.trip_report_table_job, star_schema.TRIP_REPORT_TABLE_SQL),
+    (trip_demand.route_travel_times_job, trip_demand.ROUTE_TRAVEL_TIMES_SQL),
+    (trip_demand.trips_under_way_peak_job, trip_demand.TRIPS_UNDER_WAY_PEAK_SQL),
+    (trip_demand.route_fare_outliers_job, trip_demand.ROUTE_FARE_OUTLIERS_SQL),
+    (trip_demand.shared_ride_potential_job, trip_demand.SHARED_RIDE_POTENTIAL_SQL),
 ]
 
 
