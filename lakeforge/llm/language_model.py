@@ -1,12 +1,14 @@
 """Scoring documents with a language model learned from the corpus.
 
 The model spells text byte by byte, each predicted from the bytes before it across word
-borders, so it has a probability for any word, known or not. Its counts come from all
-training documents; they are combined per batch, then by Spark, and become a compact trie of
-bounded size that every task reads.
-
-A plain word-frequency score is given beside it for comparison. Its word counts have no bound
-and never leave the cluster: frequent words are looked up in the task, the others are joined.
+borders, so it has a probability for any word, known or not. It keeps every n-gram of the
+training documents, however rare. Their counts are dealt out by context, and each part becomes
+a compact trie of its own, so no task holds the whole model. Tasks that score texts look up the
+most frequent n-grams, whose chances the tries have given once; all others in the texts are
+sent to the tries.
+
+A plain word-frequency score is given beside it for comparison. Its words are treated alike:
+frequent ones are looked up in the task, the others are joined.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from lakeforge.llm.ngram_trie import NgramTrie, build_trie
 from lakeforge.sources.tables import read_table
 
 ORDER = 6
-#: N-grams of full length in the model, at most; rarer ones fall back to shorter contexts.
-MAX_GRAMS = 5_000_000
+#: N-grams in one trie, about, and those looked up in the task, at most.
+GRAMS_PER_TRIE, FREQUENT_GRAMS = 250_000, 2_000_000
 #: Words looked up in the task, at most, and their length in bytes, at most.
 FREQUENT_WORDS, FREQUENT_LENGTH = 200_000, 64
 #: Bytes of text scored at once.
@@ -66,25 +68,42 @@ def _chunks(texts: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
         yield chunk
 
 
-class Remembered:
-    """A trie's answers, looked up once for each n-gram of a task."""
+class TrieShards:
+    """The model: one trie for each group of contexts, kept as a table."""
+
+    def __init__(self, counts: DataFrame):
+        """Build from ``(gram, n)``, the counts of all n-grams."""
+        pairs = counts.groupBy(F.col("gram").bitwiseAND(0xFFFF)).agg(F.sum("n")).collect()
+        self.pairs = tuple(np.array([r[i] for r in pairs], np.int64) for i in (0, 1))
+        self.shards = 1 + counts.count() // GRAMS_PER_TRIE
+        pairs = self.pairs
+
+        def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            trie = build_trie(rows["gram"].to_numpy(), rows["n"].to_numpy(), ORDER, pairs)
+            return pd.DataFrame({"shard": [key[0]], "trie": [trie]})
+
+        self.tries = materialize(counts.withColumn("shard", self._shard()).groupBy("shard")
+                                 .applyInPandas(build, "shard long, trie binary"), "tries")
+
+    def _shard(self) -> Column:
+        """N-grams that share the two bytes before the last one belong together."""
+        context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+        return F.pmod(F.xxhash64(context), F.lit(self.shards))
+
+    def chances(self, grams: DataFrame) -> DataFrame:
+        """``(gram, chance)``: the log10 probability of each distinct ``gram``."""
+        pairs = self.pairs
 
-    def __init__(self, trie: NgramTrie):
-        self.trie, self.grams, self.answers = trie, np.array([-1]), np.zeros(1)
+        def ask(wanted: pd.DataFrame, tries: pd.DataFrame) -> pd.DataFrame:
+            if not len(wanted):
+                return pd.DataFrame({"gram": [], "chance": []})
+            # Where no context of a shard was ever seen, shorter ones decide.
+            buffer = tries["trie"].iloc[0] if len(tries) else build_trie(*pairs, 2, pairs)
+            grams = wanted["gram"].to_numpy()
+            return pd.DataFrame({"gram": grams, "chance": NgramTrie(buffer).log_probabilities(grams)})
 
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        which, distinct = pd.factorize(grams)
-        at = np.minimum(np.searchsorted(self.grams, distinct), len(self.grams) - 1)
-        new = distinct[self.grams[at] != distinct]
-        if len(new):
-            if len(self.grams) > MAX_GRAMS:
-                self.grams, self.answers, new = np.array([-1]), np.zeros(1), distinct
-            every = np.concatenate((self.grams, new))
-            order = np.argsort(every)
-            answers = np.concatenate((self.answers, self.trie.log_probabilities(new)))
-            self.grams, self.answers = every[order], answers[order]
-            at = np.searchsorted(self.grams, distinct)
-        return self.answers[at][which]
+        return (grams.withColumn("shard", self._shard()).groupBy("shard")
+                .cogroup(self.tries.groupBy("shard")).applyInPandas(ask, "gram long, chance double"))
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
@@ -123,20 +142,20 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + n_texts, kinds + bool(n_texts)
 
-    top = (counts.where("gram is not null").select("gram", "n").orderBy(F.desc("n"), "gram")
-           .limit(MAX_GRAMS).toArrow())
-    # The padding before a text is a context too; it never follows itself.
-    padding = int.from_bytes(END * ORDER, "big")
-    trie = build_trie(np.append(top["gram"].to_numpy(), padding),
-                      np.append(top["n"].to_numpy(), 0.0), ORDER)
+    grams = counts.where("gram is not null").select("gram", "n")
+    model = TrieShards(grams)
+    top = model.chances(grams.orderBy(F.desc("n"), "gram").limit(FREQUENT_GRAMS)).toArrow()
+    order = np.argsort(top["gram"].to_numpy())
+    # A last entry that no gram equals keeps lookups inside the table.
+    usual = (np.append(top["gram"].to_numpy()[order], np.iinfo(np.int64).max),
+             np.append(top["chance"].to_numpy()[order], 0).astype(np.float32))
     frequent = (words.where(F.octet_length("word") <= FREQUENT_LENGTH)
                 .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow())
     known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    shared = spark.sparkContext.broadcast((trie, known))
+    shared = spark.sparkContext.broadcast((usual, known))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buffer, known = shared.value
-        model = Remembered(NgramTrie(buffer))
+        (usual, chances), known = shared.value
         for batch in batches:
             done = 0
             for chunk in _chunks([tokens(t) for t in batch["text"]]):
@@ -147,29 +166,37 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 n_tokens = np.array([len(text) + 1 for text in chunk])
                 starts = np.cumsum(n_tokens) - n_tokens
                 n_bytes = np.array([sum(map(len, text)) + len(text) + 1 for text in chunk])
+                which, grams = pd.factorize(_grams(chunk))
+                at = np.searchsorted(usual, grams)
+                found = usual[at] == grams
+                ends, other = np.cumsum(n_bytes), np.flatnonzero(~found[which])
                 yield pd.DataFrame({
                     "id": rows["id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
                     "n_found": np.add.reduceat((number > 0).astype(np.int64), starts),
                     "logs": np.add.reduceat(np.log10(number + 1), starts),
                     "rare": [[w for w in text if w not in known] for text in chunk],
-                    "score": np.add.reduceat(
-                        model.log_probabilities(_grams(chunk)), np.cumsum(n_bytes) - n_bytes)})
+                    "unusual": np.split(grams[which[other]], np.searchsorted(other, ends[:-1])),
+                    "score": np.add.reduceat(np.where(found, chances[at], 0.0)[which], ends - n_bytes)})
 
     id_type = keyed.schema["id"].dataType.simpleString()
     scored = materialize(keyed.mapInPandas(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_found long, logs double,"
-               " rare array<binary>, score double")
+               " rare array<binary>, unusual array<long>, score double")
         .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy("row").agg(F.count("*").alias("found"),
                                 F.sum(F.log10(F.col("n") + 1)).alias("more")))
+    spelled = scored.select("row", F.explode("unusual").alias("gram"))
+    spelled = (spelled.join(model.chances(spelled.select("gram").distinct()), "gram")
+               .groupBy("row").agg(F.sum("chance").alias("spelled")))
     space = np.log10(total + kinds + 1.0)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "unusual").join(rare, "row", "left").join(spelled, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_found") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more", F.lit(0.0))
-         - F.col("n_tokens") * float(space)).alias("base_score"), "score")
+         - F.col("n_tokens") * float(space)).alias("base_score"),
+        (F.col("score") + F.coalesce("spelled", F.lit(0.0))).alias("score"))
 
 
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """A compact n-gram trie over bytes with smoothed, quantised log probabilities.
 
-The trie reads an n-gram backwards: from the predicted byte to the bytes before it, so one
-walk finds the longest known context. A level is three flat arrays: the byte that each node
-adds, and 8-bit codes of its log probability and of its weight as a context. Where a node's
-children begin is a monotone sequence, kept in Elias-Fano form. Among its children a byte is
-found by binary search, relative to the node, so no level stores absolute keys.
+A level holds the contexts of one length, read backwards from the byte just before the
+predicted one, so one walk finds the longest known context. Each context has its children, one
+byte longer, and its successors: the bytes seen after it, with their log probabilities. Where
+children and successors begin are monotone sequences, kept in Elias-Fano form. A byte is found
+by binary search within its context's own stretch, so no level stores absolute keys.
 
 All arrays live in one buffer. A trie opens on bytes or on a memory-mapped file without
 copying it.
@@ -69,47 +69,51 @@ def _reversed(grams: np.ndarray, n: int) -> np.ndarray:
     return turned
 
 
-def build_trie(grams: np.ndarray, counts: np.ndarray, order: int) -> bytes:
-    """The trie of all n-grams up to ``order``, from the counts of the longest.
+def build_trie(grams: np.ndarray, counts: np.ndarray, order: int,
+               pairs: tuple[np.ndarray, np.ndarray] | None = None) -> bytes:
+    """The trie of all contexts shorter than ``order``, from the counts of the longest n-grams.
 
     A gram is an integer whose lowest byte comes last in the text. Probabilities are
     Witten-Bell estimates: a context leaves as much to the next shorter one as it has seen
     different bytes, and the shortest leaves its share to all bytes alike.
+
+    ``pairs`` are the counts of byte pairs in the whole text. With them, ``grams`` may be a part
+    of the text's n-grams, as long as it has all that agree in the two bytes before the last;
+    chances after those contexts are the same as in the trie of the whole.
     """
-    levels, shorter, chances = [], np.zeros(1, np.int64), np.array([1 / SYMBOLS])
-    for n in range(1, order + 1):
-        found, at = np.unique(grams & (1 << 8 * n) - 1, return_inverse=True)
-        number = np.bincount(at, counts, len(found))
+    arrays, chances, shorter, above = [np.array([order])], None, None, None
+    for n in range(order):
+        source, number = pairs if pairs and n < 2 else (grams, counts)
+        found, at = np.unique(source & (1 << 8 * (n + 1)) - 1, return_inverse=True)
+        if not len(found) and n:
+            arrays[0][0] = n
+            break
+        number = np.bincount(at, number, len(found))
         contexts, of = np.unique(found >> 8, return_inverse=True)
         kinds, total = np.bincount(of), np.bincount(of, number)
         left = kinds / (total + kinds)
-        if levels:
-            # What each context passes on belongs to the context's own node.
-            place = np.searchsorted(shorter, contexts)
-            known = shorter[np.minimum(place, len(shorter) - 1)] == contexts
-            levels[-1]["weight"][place[known]] = np.log10(left[known])
-            lower = chances[np.searchsorted(shorter, found & (1 << 8 * (n - 1)) - 1)]
-        else:
-            lower = np.full(len(found), 1 / SYMBOLS)
-        chances = number / (total + kinds)[of] + left[of] * lower
-        if n == 1:  # every byte has a node, seen or not
-            every = np.full(SYMBOLS, left[0] / SYMBOLS)
-            every[found] = chances
-            found, chances = np.arange(SYMBOLS), every
-        levels.append({"grams": found, "chance": np.log10(chances), "weight": np.zeros(len(found))})
+        if n:
+            chances = number / (total + kinds)[of] + left[of] * chances[
+                np.searchsorted(shorter, found & (1 << 8 * n) - 1)]
+        else:  # every byte can follow, seen or not
+            left = left if len(left) else np.ones(1)
+            chances = np.full(SYMBOLS, left[0] / SYMBOLS)
+            chances[found] += number / (total + kinds)[of]
+            found, contexts, of = np.arange(SYMBOLS), np.zeros(1, np.int64), np.zeros(SYMBOLS, np.int64)
         shorter = found
-    arrays, parents = [np.array([order])], None
-    for n, level in enumerate(levels, 1):
-        path = _reversed(level["grams"], n)
+
+        path = _reversed(contexts, n)
         by_path = np.argsort(path)
-        path = path[by_path]
-        if parents is not None:
-            starts = np.searchsorted(path >> 8, np.append(parents, parents[-1] + 1))
-            arrays += MonotoneSequence.encode(starts)
-        arrays.append((path & 255).astype(np.uint8))
-        for values in (level["chance"], level["weight"]):
-            arrays += _quantised(values[by_path])
-        parents = path
+        path, node = path[by_path], np.argsort(by_path)[of]
+        if n:
+            arrays += MonotoneSequence.encode(np.searchsorted(path >> 8, np.append(above, above[-1] + 1)))
+            arrays.append((path & 255).astype(np.uint8))
+        above = path
+        successors = np.lexsort((found & 255, node))
+        arrays += MonotoneSequence.encode(np.append(0, np.cumsum(np.bincount(node))))
+        arrays.append((found[successors] & 255).astype(np.uint8))
+        arrays += _quantised(np.log10(chances[successors]))
+        arrays += _quantised(np.log10(left[by_path]))
     out = io.BytesIO()
     for array in arrays:
         head = f"{array.dtype.str} {len(array)}".encode().ljust(24)
@@ -126,40 +130,43 @@ class NgramTrie:
             kind, n = bytes(buffer[at:at + 24]).split()
             arrays.append(np.frombuffer(buffer, np.dtype(kind.decode()), int(n), at + 24))
             at += 24 + arrays[-1].nbytes + -arrays[-1].nbytes % 8
-        self.order, self.levels, at = int(arrays[0][0]), [], 1
-        for n in range(self.order):
-            starts = MonotoneSequence(arrays[at:at + 4]) if n else None
-            at += 4 * bool(n)
-            self.levels.append((starts, *arrays[at:at + 5]))
-            at += 5
-
-    def _walk(self, grams: np.ndarray):
-        """Per level, the positions of the grams known that far and their nodes."""
-        at, nodes = np.arange(len(grams)), grams & 255
-        yield at, nodes
-        for n in range(1, self.order):
-            starts, symbols = self.levels[n][:2]
-            wanted = grams[at] >> 8 * n & 255
-            low, end = starts[nodes], starts[nodes + 1]
-            high = end.copy()
-            while (low < high).any():
-                middle = (low + high) >> 1
-                under = (low < high) & (symbols[np.minimum(middle, len(symbols) - 1)] < wanted)
-                high = np.where((low < high) & ~under, middle, high)
-                low = np.where(under, middle + 1, low)
-            known = (low < end) & (symbols[np.minimum(low, len(symbols) - 1)] == wanted)
-            at, nodes = at[known], low[known]
-            yield at, nodes
+        order, *arrays = arrays
+        self.children, self.successors, self.weights = [None], [], []
+        for n in range(int(order[0])):
+            if n:
+                self.children.append((MonotoneSequence(arrays[:4]), arrays[4]))
+                arrays = arrays[5:]
+            self.successors.append((MonotoneSequence(arrays[:4]), *arrays[4:7]))
+            self.weights.append(arrays[7:9])
+            arrays = arrays[9:]
+
+    @staticmethod
+    def _search(starts: MonotoneSequence, symbols: np.ndarray, nodes: np.ndarray,
+                wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each node's stretch of ``symbols`` has the wanted byte, and where."""
+        low, end = starts[nodes], starts[nodes + 1]
+        high = end.copy()
+        while (low < high).any():
+            middle = (low + high) >> 1
+            under = (low < high) & (symbols[np.minimum(middle, len(symbols) - 1)] < wanted)
+            high = np.where((low < high) & ~under, middle, high)
+            low = np.where(under, middle + 1, low)
+        return (low < end) & (symbols[np.minimum(low, len(symbols) - 1)] == wanted), low
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the bytes before it."""
-        score, length = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
-        for n, (at, nodes) in enumerate(self._walk(grams)):
-            _, _, means, steps, _, _ = self.levels[n]
-            score[at], length[at] = means[steps[nodes]], n + 1
-        for n, (at, nodes) in enumerate(self._walk(grams >> 8)):
-            if n + 1 < self.order:
-                _, _, _, _, means, steps = self.levels[n]
-                skipped = length[at] <= n + 1
-                score[at[skipped]] += means[steps[nodes[skipped]]]
+        known = [(np.arange(len(grams)), np.zeros(len(grams), np.int64))]
+        for n, level in enumerate(self.children[1:], 1):
+            at, nodes = known[-1]
+            there, place = self._search(*level, nodes, grams[at] >> 8 * n & 255)
+            known.append((at[there], place[there]))
+        score, still = np.zeros(len(grams)), np.ones(len(grams), bool)
+        for n in reversed(range(len(known))):
+            at, nodes = (part[still[known[n][0]]] for part in known[n])
+            starts, symbols, means, steps = self.successors[n]
+            there, place = self._search(starts, symbols, nodes, grams[at] & 255)
+            score[at[there]] += means[steps[place[there]]]
+            still[at[there]] = False
+            means, steps = self.weights[n]
+            score[at[~there]] += means[steps[nodes[~there]]]
         return score

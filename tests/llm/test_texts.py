@@ -162,14 +162,59 @@ def test_language_model(spark):
     assert scores[55] > scores[61] * 20 and scores[55] > -20
 
 
-def test_chances_of_every_context_add_up():
+def _chances(counts: dict, order: int = 6):
+    """Witten-Bell chances of a byte after a context, by the definition."""
+    seen = [Counter() for _ in range(order)]
+    for gram, n in counts.items():
+        text = int(gram).to_bytes(order, "big")
+        for k in range(order):
+            seen[k][text[order - 1 - k:]] += n
+    after = [{} for _ in range(order)]
+    for k, grams in enumerate(seen):
+        for gram, n in grams.items():
+            after[k].setdefault(gram[:-1], {})[gram[-1]] = n
+
+    def chance(context: bytes, byte: int) -> float:
+        less = chance(context[1:], byte) if context else 1 / 256
+        found = after[len(context)].get(context)
+        if not found:
+            return less
+        return (found.get(byte, 0) + len(found) * less) / (sum(found.values()) + len(found))
+    return chance
+
+
+def test_trie_gives_the_defined_chances():
     grams = language_model._grams([language_model.tokens(t) for t in (ENGLISH, GERMAN, "")])
     found, counts = np.unique(grams, return_counts=True)
-    trie = ngram_trie.NgramTrie(ngram_trie.build_trie(
-        np.append(found, int.from_bytes(b"\n" * 6, "big")), np.append(counts, 0), 6))
-    for context in (b" the ", b"zzzzz", b"\n\n\n\n\n", b"\n\nthe"):
-        chances = trie.log_probabilities((int.from_bytes(context, "big") << 8) + np.arange(256))
-        assert (10 ** chances).sum() == pytest.approx(1, abs=0.02)
+    chance = _chances(dict(zip(found.tolist(), counts.tolist())))
+    trie = ngram_trie.NgramTrie(ngram_trie.build_trie(found, counts, 6))
+    pairs, at = np.unique(found & 0xFFFF, return_inverse=True)
+    pairs = pairs, np.bincount(at, counts)
+    for context in (b" the ", b"zzzzz", b"\n\n\n\n\n", b"\n\nthe", b"qqth "):
+        asked = (int.from_bytes(context, "big") << 8) + np.arange(256)
+        want = np.log10([chance(context, b) for b in range(256)])
+        whole = trie.log_probabilities(asked)
+        assert np.abs(whole - want).max() < 0.2 and np.abs(whole - want).mean() < 0.02
+        assert (10 ** whole).sum() == pytest.approx(1, abs=0.02)
+        # A part that has all n-grams with these two bytes before the last says the same.
+        same = (found >> 8 & 0xFFFF) == (asked[0] >> 8 & 0xFFFF)
+        part = ngram_trie.build_trie(found[same], counts[same], 6, pairs)
+        assert np.abs(ngram_trie.NgramTrie(part).log_probabilities(asked) - want).max() < 0.2
+
+
+def test_language_model_scores_alike_however_it_is_split(spark, sf_dir, monkeypatch):
+    from pyspark.sql import functions as F
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 150")
+
+    def scores():
+        found = language_model.score_documents(docs, F.col("doc_id") % 5 == 0).collect()
+        return np.array([r.score / r.n_tokens for r in sorted(found)])
+    once = scores()
+    monkeypatch.setattr(language_model, "GRAMS_PER_TRIE", 5_000)
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 300)
+    np.testing.assert_allclose(scores(), once, rtol=0.01)  # tries round their chances apart
+    nothing = language_model.score_documents(docs, F.lit(True)).collect()
+    assert all(r.score < 0 and r.train_tokens == 0 for r in nothing)
 
 
 def test_chat_round_trip(spark):
