@@ -7,8 +7,9 @@ import math
 from pyspark.sql import functions as F
 
 from lakeforge.plans import employees, landing, trip_fact, trip_reports
-from lakeforge.functions.delimited import split_fields, strip_line_break, surely_readable
+from lakeforge.functions.delimited import is_blank, strip_line_break
 from lakeforge.sources.trips import TRIP_COLUMNS, TRIP_FIELDS
+from tests.csv_text import parses_as, split_fields
 
 HEADER = ",".join(["VendorID", *TRIP_COLUMNS[1:]])
 GOOD = "2,2019-11-05 10:00:00,2019-11-05 10:20:00,N,1,74,42,1,2.5,12,0.5,0.5,1,0,,0.3,14.3,1,1"
@@ -37,32 +38,29 @@ def test_parse_failures_reasons(spark):
     assert rows[12].field_count == 2
 
 
-def _fully_checked_failing(lines):
-    fields = F.transform(F.array(split_fields(F.col("line"))),
-                         lambda fs: landing._field_check(fs, TRIP_FIELDS))
-    return lines.select("line", F.get(fields, 0)["failing"].alias("failing"))
-
-
-def test_sure_lines_never_fail_the_full_check(spark, data_root):
-    # Made-up lines at the edges of the fast pattern: day 28 and 29, nine and ten
-    # digit ints, bare and signed decimals, an impossible date, a quoted field.
+def test_parse_failures_equal_plain_patterns(spark, data_root):
+    # Made-up lines at the edges of the types: day 28 and 29, nine and ten digit ints, bare
+    # and signed decimals, an impossible date, quoted fields, too many and too few fields.
     edge = [GOOD, GOOD.replace("2019-11-05 10:00:00", "2019-02-28 23:59:59.123456", 1),
             GOOD.replace("2019-11-05 10:00:00", "2019-02-29 10:00:00", 1),
             GOOD.replace("2019-11-05 10:00:00", "2019-02-30 10:00:00", 1),
             GOOD.replace(",74,", ",123456789,"), GOOD.replace(",74,", ",9999999999,"),
             GOOD.replace(",2.5,", ",.5,"), GOOD.replace(",2.5,", ",-2.,"),
-            GOOD.replace(",2.5,", ",1e3,"), GOOD.replace(",N,", ',"N",'), GOOD + ","]
-    lines = lines_frame(spark, edge).select("line")
+            GOOD.replace(",2.5,", ",1e3,"), GOOD.replace(",N,", ',"N",'), GOOD + ",", "," + GOOD,
+            GOOD.replace(",N,", ',"N,Y",'), GOOD.replace(",N,", ',"N,Y",') + ",", "x", ",", '"a,b",1']
+    lines = lines_frame(spark, ["h", *edge])
     for sf in ("sf0.01", "odd"):
         lines = lines.unionByName(landing.landing_trip_lines(
-            spark.read.parquet(f"{data_root}/{sf}/raw_lines.parquet")).select("line"))
-    text = lines.select(strip_line_break(F.col("line")).alias("line"))
-    sure = text.where(surely_readable(F.col("line"), [d for _, d in TRIP_FIELDS]))
-    assert sure.count() > 0
-    assert _fully_checked_failing(sure).where("failing").count() == 0
-    flagged = {r.line for r in landing.parse_failures(lines_frame(spark, ["h", *edge])).collect()}
-    assert flagged == {r.line for r in _fully_checked_failing(
-        lines_frame(spark, edge)).where("failing").collect()}
+            spark.read.parquet(f"{data_root}/{sf}/raw_lines.parquet")).select(*lines.columns))
+    text = lines.where("line_no > 1").select("file_path", "line_no", strip_line_break(F.col("line")).alias("line"))
+    fields = text.where(~is_blank(F.col("line"))).withColumn("fields", split_fields(F.col("line")))
+    bad = F.array_compact(F.array(*[F.when(~parses_as(F.get("fields", F.lit(i)), dtype), name)
+                                    for i, (name, dtype) in enumerate(TRIP_FIELDS)]))
+    want = fields.select("file_path", "line_no", F.size("fields").alias("field_count"),
+                         bad.alias("bad_fields"), "line").where("field_count <> 19 or size(bad_fields) > 0")
+    got = landing.parse_failures(lines)
+    assert got.exceptAll(want).collect() == [] and want.exceptAll(got).collect() == []
+    assert got.where("file_path = 'landing/trips/a.csv'").count() == 9
 
 
 def test_header_check_and_shapes(spark):
