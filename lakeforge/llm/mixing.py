@@ -2,8 +2,9 @@
 
 The mix is drawn in blocks. Each source's documents fall into blocks of similar size by a
 hash of their id. A source's target turns into a quota of block draws: whole passes over
-the source, then blocks in a shuffled order until the target is reached, the last one cut
-to the word. A splitting tree deals the quotas to the output shards: at each node, a
+the source, then blocks in a shuffled order until the target is reached. Of the last one only
+as many documents are taken as bring the source nearest to its target; no text is ever cut. A
+splitting tree deals the quotas to the output shards: at each node, a
 multivariate hypergeometric draw decides how many of each source's blocks go to the left
 half of the shards and how many to the right. A shard then takes the next blocks of each
 source's shuffled order, so no block is drawn twice in one pass, and shuffles its rows.
@@ -124,8 +125,7 @@ def draw_plan(sized: DataFrame, weights: Sequence[float], share: float, max_repe
 def with_draws(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the plan's columns and ``takes``, the copies of each document in the mix.
 
-    ``docs`` has ``doc_key``, ``source`` and ``words``. A take names its copy, shard and
-    words; fewer words than the document has mean that only its beginning is taken.
+    ``docs`` has ``doc_key``, ``source`` and ``words``. A take names its copy and shard.
     """
     per_source = plan.select(F.col("source").alias("of"), "n_blocks").distinct()
     planned = plan.drop("n_blocks").withColumnsRenamed({"source": "of_source", "block": "of_block"})
@@ -133,17 +133,25 @@ def with_draws(docs: DataFrame, plan: DataFrame) -> DataFrame:
               .withColumn("block", _block(F.col("n_blocks"))).drop("of", "n_blocks"))
     joined = joined.join(F.broadcast(planned), joined["source"].eqNullSafe(planned["of_source"])
                          & (joined["block"] == planned["of_block"])).drop("of_source", "of_block")
-    # Only the one cut block of each source needs its documents in order.
-    order = (Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_key", F.lit("cut")),
-                                                           "doc_key", "words")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    uncut = joined.where("cut is null").withColumn("part", F.lit(0).cast("long"))
-    cut = joined.where("cut is not null").withColumn("part", F.greatest(F.lit(0), F.least(
-        F.col("words"), F.col("cut.quota") - F.coalesce(F.sum("words").over(order), F.lit(0)))))
-    return uncut.unionByName(cut).withColumn("takes", F.expr(
-        "concat(transform(whole, w -> struct(w.copy as copy, w.shard as shard, words as words)),"
-        " if(part > 0, array(struct(cut.copy as copy, cut.shard as shard, part as words)),"
-        " array()))")).drop("whole", "cut", "part", "block")
+    # The last block of each source: its documents in order while they fit, then the one that
+    # comes nearest to what is left, if that is better than none.
+    block = Window.partitionBy("source", "block")
+    order = [F.xxhash64("doc_key", F.lit("cut")), F.col("doc_key"), F.col("words")]
+    quota = F.col("cut.quota")
+    last = (joined.where("cut is not null")
+            .withColumn("up_to", F.sum("words").over(block.orderBy(*order).rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("fits", F.col("up_to") <= quota)
+            .withColumn("rest", quota - F.coalesce(F.max(F.when(F.col("fits"), F.col("up_to"))).over(block), F.lit(0)))
+            .withColumn("place", F.row_number().over(block.orderBy(
+                "fits", F.abs(F.col("words") - F.col("rest")), *order)))
+            .withColumn("drawn", F.col("fits") | (F.col("place") == 1)
+                        & (F.abs(F.col("words") - F.col("rest")) < F.col("rest")))
+            .drop("up_to", "fits", "rest", "place"))
+    joined = joined.where("cut is null").withColumn("drawn", F.lit(False)).unionByName(last)
+    return joined.withColumn("takes", F.when(F.col("drawn"), F.array_append(
+        "whole", F.struct("cut.copy", "cut.shard"))).otherwise(F.col("whole"))).drop(
+        "whole", "cut", "drawn", "block")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
@@ -152,25 +160,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
                 source_col: str = "source") -> DataFrame:
     """The mixed corpus: the input's columns plus ``mix_shard`` and ``mix_copy``.
 
-    ``weights`` go to the sources in code point order, null last, and repeat. Each source
-    contributes its target number of words exactly: documents come whole, apart from one
-    per source that is cut after a word where the target ends. Rows of a shard lie together
-    in a shuffled order. Documents without words carry nothing to a mix and do not appear
-    in a cut block; equal seeds give equal mixes. An empty table gives an empty mix.
+    ``weights`` go to the sources in code point order, null last, and repeat. Documents come
+    whole, so a source may miss its target number of words, by half a document at most.
+    Rows of a shard lie together in a shuffled order. Equal seeds give equal mixes. An empty
+    table gives an empty mix.
     """
-    columns = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != text_col]
+    columns = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.col(id_col).cast("string").alias("doc_key"),
                         F.col(source_col).alias("source"), word_count(text_col).alias("words"))
     sized = materialize(keyed.select("doc_key", "source", "words"), "mix-sizes")
     plan = draw_plan(sized, weights, share, max_repeats, shards, seed)
-    text = F.col(f"doc.`{text_col}`")
-    beginning = F.array_join(F.slice(F.regexp_extract_all(
-        text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("take.words").cast("int")), "")
     mixed = (with_draws(keyed, plan).withColumn("take", F.explode("takes"))
-             .select(*columns, F.when(F.col("take.words") < F.col("words"), beginning)
-                     .otherwise(text).alias(text_col),
-                     F.col("take.shard").alias("mix_shard"), F.col("take.copy").alias("mix_copy"),
+             .select(*columns, F.col("take.shard").alias("mix_shard"), F.col("take.copy").alias("mix_copy"),
                      F.xxhash64("doc_key", "take.copy", F.lit(seed)).alias("mix_order")))
     return (mixed.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")
             .select(*docs.columns, "mix_shard", "mix_copy"))
@@ -187,4 +189,4 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = draw_plan(sized, (3, 1, 2), share=1.5, max_repeats=2.0, shards=64, seed=11)
     return with_draws(sized, plan).select(
         "doc_id", F.col("words").alias("size"), "source_size", "target",
-        F.expr("aggregate(takes, 0L, (n, t) -> n + t.words)").alias("taken"), "source", "takes")
+        (F.size("takes") * F.col("words")).alias("taken"), "source", "takes")

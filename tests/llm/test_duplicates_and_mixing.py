@@ -102,7 +102,7 @@ def test_quotas_are_dealt_whole():
     assert max(d.sum() for d in dealt) - min(d.sum() for d in dealt) <= 1
 
 
-def test_mix_takes_each_target_exactly(spark):
+def test_mix_of_whole_documents_comes_near_each_target(spark):
     draw = random.Random(4)
     texts = [(i, " ".join(f"w{i}-{k}" for k in range(draw.randint(0, 40)))) for i in range(200)]
     sources = [draw.choice(["a", "b", "ü", None]) for _ in texts]
@@ -115,12 +115,12 @@ def test_mix_takes_each_target_exactly(spark):
     sizes = words(docs)
     targets = mixing.target_sizes([sizes[s] for s in order], [3, 1, 2, 3], 1.5, 2)
     taken = words(mixed)
-    assert all(abs(taken[s] - t) <= 0.5 for s, t in zip(order, targets))
+    assert all(abs(taken[s] - t) <= 20 for s, t in zip(order, targets))  # the longest has 40 words
     rows = lambda: sorted((r.doc_id, r.text, r.mix_shard, r.mix_copy) for r in mixing.mix_sources(
         docs.where("text is not null"), (3, 1, 2), share=1.5, shards=4).collect())
     assert rows() == rows()
     whole = dict(texts)
     for _, copies in itertools.groupby(rows(), key=lambda r: r[0]):
         copies = list(copies)
-        assert len(copies) <= 2 and all(whole[c[0]].startswith(c[1]) for c in copies)
+        assert len(copies) <= 2 and all(whole[c[0]] == c[1] for c in copies)
     assert mixing.mix_sources(docs.limit(0), (1,)).count() == 0
