@@ -50,7 +50,8 @@ def learn_fares(past: DataFrame) -> DataFrame:
                .where((F.col("trips") >= MIN_TRIPS) | (F.col("width") == WIDTHS[-1])))
     bands = past.sparkSession.range(-1, LAST_BAND + 1).select(F.col("id").cast("int").alias("of_band"))
     places = bands.withColumn("of_width", widths).where(f"of_band >= 0 or of_width = {WIDTHS[-1]}")
-    found = places.join(medians, (F.col("of_width") == F.col("width")) & (
+    # At most one median for each band of each width, so the join needs no shuffle.
+    found = places.join(F.broadcast(medians), (F.col("of_width") == F.col("width")) & (
         F.floor(F.greatest("of_band", F.lit(0)) / F.col("of_width")) == F.col("wide_band")), "left")
     return found.groupBy(F.col("of_band").alias("band")).agg(
         F.coalesce(F.min_by("median", F.when(F.col("median").isNotNull(), F.col("of_width"))), F.lit(0.0))
