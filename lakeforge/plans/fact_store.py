@@ -132,8 +132,9 @@ def withdraw_files(spark: SparkSession, trips_path: str, store: str, files: Sequ
 
 
 def _day_files(spark: SparkSession, store: str) -> DataFrame:
-    """Data files and their bytes per stored day."""
-    files = read_file_inventory(spark, store, "*.parquet")
+    """Data files and their bytes per stored day; files outside day folders don't count."""
+    day = "/".join(rf"{c}=\d+" for c in PARTITION_COLUMNS)
+    files = read_file_inventory(spark, store, "*.parquet").where(F.col("path").rlike(f"^{day}/[^/]+$"))
     return (files.select(*[F.regexp_extract("path", rf"(?:^|/){c}=(\d+)/", 1).cast("int").alias(c)
                            for c in PARTITION_COLUMNS], "size_bytes")
             .groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")))

@@ -132,6 +132,14 @@ def test_compaction_merges_small_files_only(spark, crowded):
     assert day_files(crowded) == after
 
 
+def test_compaction_leaves_files_outside_day_folders_alone(spark, crowded):
+    rows = fact_store.read_store(spark, crowded).count()
+    stray = f"{crowded}/TripYear=__HIVE_DEFAULT_PARTITION__/TripMonth=1/TripDay=1"
+    spark.range(3).write.parquet(stray)
+    assert fact_store.compact_days(spark, crowded).agg(F.sum("rows")).first()[0] == rows
+    assert spark.read.parquet(stray).count() == 3
+
+
 def test_compaction_keeps_files_near_the_target(spark, crowded):
     size = sum(f.stat().st_size for f in pathlib.Path(crowded).glob("*/*/TripDay=2/*.parquet"))
     report = {r.TripDay: r for r in fact_store.compact_days(spark, crowded, target_bytes=size // 2 + 1).collect()}
