@@ -1,4 +1,4 @@
-"""Connected components: merging links inside a task, then across the cluster."""
+"""Connected components, and what the corpus operators share to join at scale."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lakeforge.session import scratch_path
 
+#: Keys common enough to be looked up by broadcast: always fewer than this many.
+FREQUENT_KEYS = 10_000
+
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to the shared scratch folder and read it back.
@@ -20,6 +23,21 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def join_by_common_key(rows: DataFrame, lookup: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` joined with ``lookup``, which has one row per ``key``, however common a key is.
+
+    ``copies`` is the lookup's column that says how many rows have the key. A key of very many
+    rows would fill one task of a shuffle. Those that make up more than one in FREQUENT_KEYS of
+    all rows are fewer than that number, so they can be broadcast. ``lookup`` is read several
+    times and should be written out.
+    """
+    total = lookup.agg(F.coalesce(F.sum(copies), F.lit(0))).first()[0]
+    often = F.col(copies) * FREQUENT_KEYS > total
+    frequent = F.broadcast(lookup.where(often))
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent, key, "left_anti").join(lookup.where(~often), key))
+
+
 def unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each linked pair of positions; a set's root is its first position.
 

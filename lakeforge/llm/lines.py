@@ -12,12 +12,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.graph import materialize
+from lakeforge.llm.graph import join_by_common_key, materialize
 from lakeforge.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
-#: Lines common enough to be looked up by broadcast: always fewer than this many.
-FREQUENT_LINES = 10_000
 
 
 def line_key(line: Column) -> Column:
@@ -55,13 +53,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2,
                                     F.xxhash64(F.lit(1), "key").alias("b"))), "line-keys")
     repeated = materialize(repeated_lines(lines, min_docs), "repeated-lines")
 
-    # A line in many documents would fill one task of a shuffle. Those that make up more than
-    # one in FREQUENT_LINES of all finds are fewer than that number, so they can be broadcast.
-    finds = repeated.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
-    often = F.col("n_docs") * FREQUENT_LINES > finds
-    frequent = F.broadcast(repeated.where(often))
-    found = lines.join(frequent, "key").unionByName(
-        lines.join(frequent, "key", "left_anti").join(repeated.where(~often), "key"))
+    found = join_by_common_key(lines, repeated, "key", "n_docs")
     dropped = (found.where(~F.col("doc").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("doc").alias("of"), F.col("version").alias("of_version"))
                .agg(F.collect_set("at").alias("dropped")))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.graph import connected_components, materialize, unite
+from lakeforge.llm.graph import connected_components, join_by_common_key, materialize, unite
 from lakeforge.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -162,8 +162,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         docs.select(F.col(id_col).alias("id"),
                     fingerprint_of(F.col(text_col), shingle_words).alias("fingerprint")),
         "fingerprints")
-    groups = fingerprint_groups(prints, max_distance)
-    return prints.join(groups, "fingerprint").select(
+    groups = materialize(fingerprint_groups(prints, max_distance), "fingerprint-groups")
+    return join_by_common_key(prints, groups, "fingerprint", "copies").select(
         F.col("id").alias(id_col),
         as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
@@ -201,16 +201,16 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``(fingerprint, component_id)`` for every different fingerprint of ``(id, fingerprint)``."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("smallest_id")),
-                           "distinct-fingerprints")
+    """``(fingerprint, component_id, copies)`` of every different fingerprint of ``(id, fingerprint)``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(
+        F.min("id").alias("smallest_id"), F.count("*").alias("copies")), "distinct-fingerprints")
     links = _links(distinct, max_distance)
     components = connected_components(links)
     smallest = (components.join(distinct, components["node"] == distinct["fingerprint"])
                 .groupBy("component_id").agg(F.min("smallest_id").alias("reachable")))
     named = components.join(smallest, "component_id").select("node", "reachable")
     return distinct.join(named, distinct["fingerprint"] == named["node"], "left").select(
-        "fingerprint", F.coalesce("reachable", "smallest_id").alias("component_id"))
+        "fingerprint", F.coalesce("reachable", "smallest_id").alias("component_id"), "copies")
 
 
 def _links(distinct: DataFrame, max_distance: int) -> DataFrame:

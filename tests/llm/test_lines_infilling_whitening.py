@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.llm import infilling, lines, whitening
+from lakeforge.llm import graph, infilling, lines, whitening
 
 BLANKS = " \t\n\x0b\x0c\r"
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -67,7 +67,7 @@ def test_line_dedup_of_the_tables(spark, sf_dir):
 
 
 def test_line_dedup_looks_up_frequent_and_joins_rare_lines(spark, texts, monkeypatch):
-    monkeypatch.setattr(lines, "FREQUENT_LINES", 4)
+    monkeypatch.setattr(graph, "FREQUENT_KEYS", 4)
     assert {r[0]: tuple(r)[1:] for r in lines.drop_repeated_lines(texts).collect()} == kept_lines(TEXTS)
 
 
