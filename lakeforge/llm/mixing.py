@@ -15,6 +15,7 @@ Only block sums and the plan of draws reach the driver; their number is bounded
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,6 +30,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, about, unless that makes more than MAX_BLOCKS blocks.
 BLOCK_WORDS = 100_000
 MAX_BLOCKS = 20_000
+#: Output shards at least, and the words in one, about, unless that makes more than MAX_BLOCKS shards.
+MIN_SHARDS, SHARD_WORDS = 64, 20_000_000
 PLAN_SCHEMA = ("source string, block int, n_blocks int, source_size long, target double, "
                "whole array<struct<copy:int,shard:int>>, cut struct<copy:int,shard:int,quota:long>")
 
@@ -59,6 +62,12 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
+def shard_count(sized: DataFrame, share: float) -> int:
+    """Shards for a mix of ``share`` times the corpus, each small enough for one task."""
+    words = sized.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    return min(MAX_BLOCKS, max(MIN_SHARDS, math.ceil(share * words / SHARD_WORDS)))
+
+
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Deal each source's block draws to shards of equal size, without replacement."""
     if shards == 1:
@@ -155,27 +164,30 @@ def with_draws(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
-                max_repeats: float = 2.0, shards: int = 64, seed: int = 11,
+                max_repeats: float = 2.0, shards: int | None = None, seed: int = 11,
                 text_col: str = "text", id_col: str = "doc_id",
                 source_col: str = "source") -> DataFrame:
-    """The mixed corpus: the input's columns plus ``mix_shard`` and ``mix_copy``.
+    """The mixed corpus: the input's columns plus ``mix_shard`` and ``mix_copy``, which replace
+    columns of those names.
 
     ``weights`` go to the sources in code point order, null last, and repeat. Documents come
     whole, so a source may miss its target number of words, by half a document at most.
-    Rows of a shard lie together in a shuffled order. Equal seeds give equal mixes. An empty
-    table gives an empty mix.
+    Rows of a shard lie together in a shuffled order, one task and file for each shard; their
+    number grows with the corpus unless ``shards`` says otherwise. Equal seeds give equal mixes.
+    An empty table gives an empty mix.
     """
-    columns = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
+    docs = docs.drop("mix_shard", "mix_copy")
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.col(id_col).cast("string").alias("doc_key"),
                         F.col(source_col).alias("source"), word_count(text_col).alias("words"))
     sized = materialize(keyed.select("doc_key", "source", "words"), "mix-sizes")
+    shards = shards or shard_count(sized, share)
     plan = draw_plan(sized, weights, share, max_repeats, shards, seed)
     mixed = (with_draws(keyed, plan).withColumn("take", F.explode("takes"))
-             .select(*columns, F.col("take.shard").alias("mix_shard"), F.col("take.copy").alias("mix_copy"),
-                     F.xxhash64("doc_key", "take.copy", F.lit(seed)).alias("mix_order")))
-    return (mixed.repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")
-            .select(*docs.columns, "mix_shard", "mix_copy"))
+             .select("doc", "take.shard", "take.copy",
+                     F.xxhash64("doc_key", "take.copy", F.lit(seed)).alias("order")))
+    return (mixed.repartitionById(shards, "shard").sortWithinPartitions("order")
+            .select("doc.*", F.col("shard").alias("mix_shard"), F.col("copy").alias("mix_copy")))
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +198,7 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = materialize(read_table(spark, tables_dir, "documents").select(
         "doc_id", F.col("doc_id").cast("string").alias("doc_key"), "source",
         word_count().alias("words")), "mix-sizes")
-    plan = draw_plan(sized, (3, 1, 2), share=1.5, max_repeats=2.0, shards=64, seed=11)
+    plan = draw_plan(sized, (3, 1, 2), share=1.5, max_repeats=2.0, shards=shard_count(sized, 1.5), seed=11)
     return with_draws(sized, plan).select(
         "doc_id", F.col("words").alias("size"), "source_size", "target",
         (F.size("takes") * F.col("words")).alias("taken"), "source", "takes")

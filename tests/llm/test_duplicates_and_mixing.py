@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakeforge.llm import embeddings, mixing, simhash
+from lakeforge.llm import embeddings, graph, mixing, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, language string, block int"
 
@@ -61,6 +61,17 @@ def test_groups_and_survivors(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_of_common_and_rare_texts(spark, monkeypatch):
+    texts = ["the same words every time", "rare words of a single text", "two of these words", None]
+    docs = docs_of(spark, [(i, texts[0 if i < 30 else i % 4]) for i in range(1, 40)])
+    groups = lambda: {(r.doc_id, r.fingerprint, r.component_id)
+                      for r in simhash.near_duplicate_groups(docs).collect()}
+    looked_up = groups()
+    monkeypatch.setattr(graph, "FREQUENT_KEYS", 2)  # only the text that most documents share
+    assert groups() == looked_up and len(looked_up) == 39
+    assert {c for _, _, c in looked_up} == {1, 30, 31, 33}
+
+
 def test_survivors_that_share_an_id(spark):
     base, other = " ".join(f"w{i}" for i in range(400)), "rivers run down from the far hills"
     docs = docs_of(spark, [(5, base), (5, other), (5, other), (2, base), (5, "a third text of its own")])
@@ -124,3 +135,16 @@ def test_mix_of_whole_documents_comes_near_each_target(spark):
         copies = list(copies)
         assert len(copies) <= 2 and all(whole[c[0]] == c[1] for c in copies)
     assert mixing.mix_sources(docs.limit(0), (1,)).count() == 0
+    assert mixing.mix_sources(mixed, (1,)).columns == mixed.columns
+
+
+def test_shards_grow_with_the_corpus(spark):
+    count = lambda words: mixing.shard_count(spark.createDataFrame([(words,)], "words long"), share=1.5)
+    assert count(None) == count(10 ** 6) == mixing.MIN_SHARDS
+    assert count(10 ** 10) == 750 and count(10 ** 14) == mixing.MAX_BLOCKS
+
+
+def test_every_shard_is_one_partition(spark):
+    mixed = mixing.mix_sources(docs_of(spark, [(i, f"text {i}") for i in range(3000)]), (1,), shards=4)
+    places = mixed.select("mix_shard", F.spark_partition_id().alias("at")).distinct().collect()
+    assert all(r.mix_shard == r["at"] for r in places)
