@@ -68,6 +68,34 @@ def count_copies(**sides: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_side") == side, 1)).alias(f"{side}_copies") for side in sides])
 
 
+def row_group(df: DataFrame, groups: int) -> Column:
+    """The group, out of ``groups``, that each row of ``df`` falls in; equal rows share one."""
+    return F.pmod(F.xxhash64(*_hashed(df)), F.lit(groups))
+
+
+def _hashed(df: DataFrame) -> list[Column]:
+    # A hash passes over nulls, so it also gets which values are null.
+    return [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
+
+
+def group_digests(groups: int, **sides: DataFrame) -> DataFrame:
+    """Per frame and ``row_group``: the number of rows and a digest of them, whatever their order.
+
+    The digest adds up two 64-bit hashes of every row, so groups that hold other rows, or the
+    same rows in other numbers, agree with a chance of about 1 in 2^128. Only digests are
+    shuffled. Sums are over half a hash each, which keeps them within a long.
+    """
+    def hashed(side: str, df: DataFrame) -> DataFrame:
+        both = F.xxhash64(*_hashed(df)), F.xxhash64(*reversed(_hashed(df)))
+        halves = [half for h in both for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+        return df.select(F.lit(side).alias("side"), row_group(df, groups).alias("row_group"),
+                         *[half.alias(f"sum_{i}") for i, half in enumerate(halves)])
+
+    rows = union_all(*[hashed(side, df) for side, df in sides.items()])
+    return rows.groupBy("side", "row_group").agg(
+        F.count("*").alias("rows"), *[F.sum(f"sum_{i}").alias(f"sum_{i}") for i in range(4)])
+
+
 def one_row_per_key(lookup: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per non-null ``key``: the first by ``order`` (code points, nulls last).
 

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.relational import count_copies
+from lakeforge.operators.relational import count_copies, group_digests, row_group
 from lakeforge.plans.trip_fact import FACT_COLUMNS, build_trip_fact, read_trip_fact
 from lakeforge.session import scratch_path
 from lakeforge.sinks import catalog
@@ -26,6 +26,8 @@ MANAGED_TABLE = "clean_trips"
 EXTERNAL_TABLE = "clean_trips_external"
 REGISTERED_TABLE = "clean_trips_at"
 PARTITION_COLUMNS = ["TripYear", "TripMonth", "TripDay"]
+#: Groups of rows that a check of the published copies compares by digest.
+CHECKED_GROUPS = 1000
 
 FACT_SCHEMA_DDL = ", ".join(f"{name} {dtype}" for name, dtype in zip(FACT_COLUMNS, [
     "int", "int", "double", "timestamp_ntz", "timestamp_ntz", "int", "int", "double", "int",
@@ -92,20 +94,29 @@ def read_published_copies(spark: SparkSession, database: str, csv_dir: str, parq
 def check_copies(fact: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
     """Compare copies of the fact with it, row by row: rows, missing rows, extra rows.
 
-    Equal rows each count. One aggregation over all copies finds how often each holds every
-    distinct row; nothing is written.
+    Equal rows each count. Every row of every copy is read and hashed, and the rows are compared
+    by digests of ``CHECKED_GROUPS`` groups first (``group_digests``). Where a digest differs,
+    the rows of that group are counted one by one. Sound copies so move no rows between tasks,
+    and nothing is written.
     """
-    held = count_copies(fact=fact, **{name: copy.select(*fact.columns) for name, copy in copies.items()})
-    sums = {}
-    for name in copies:
-        more = F.col(f"{name}_copies") - F.col("fact_copies")
-        sums |= {f"{name}_rows": F.col(f"{name}_copies"), f"{name}_missing": F.greatest(-more, F.lit(0)),
-                 f"{name}_extra": F.greatest(more, F.lit(0))}
-    totals = held.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in sums.items()])
-    return totals.select(F.inline(F.array(*[F.struct(
-        F.lit(name).alias("copy"), F.col(f"{name}_rows").alias("rows"),
-        F.col(f"{name}_missing").alias("missing_rows"), F.col(f"{name}_extra").alias("extra_rows"))
-        for name in copies])))
+    sides = {"fact": fact, **{name: copy.select(*fact.columns) for name, copy in copies.items()}}
+    # At most CHECKED_GROUPS rows per side.
+    found = {(r["side"], r["row_group"]): tuple(r)[2:]
+             for r in group_digests(CHECKED_GROUPS, **sides).collect()}
+    differing = [g for g in range(CHECKED_GROUPS) if len({found.get((side, g)) for side in sides}) > 1]
+    missing, extra = dict.fromkeys(copies, 0), dict.fromkeys(copies, 0)
+    if differing:
+        held = count_copies(**{side: df.where(row_group(df, CHECKED_GROUPS).isin(differing))
+                               for side, df in sides.items()})
+        more = {name: F.col(f"{name}_copies") - F.col("fact_copies") for name in copies}
+        sums = held.agg(*[F.sum(F.greatest(-more[name], F.lit(0))).alias(f"{name}_missing") for name in copies],
+                        *[F.sum(F.greatest(more[name], F.lit(0))).alias(f"{name}_extra") for name in copies]).first()
+        missing = {name: sums[f"{name}_missing"] for name in copies}
+        extra = {name: sums[f"{name}_extra"] for name in copies}
+    rows = {name: sum(digest[0] for (side, _), digest in found.items() if side == name) for name in copies}
+    return fact.sparkSession.createDataFrame(
+        [(name, rows[name], missing[name], extra[name]) for name in copies],
+        "copy string, rows long, missing_rows long, extra_rows long")
 
 
 # Jobs over the landed tables of ``tables_dir``; targets default to fresh folders in

@@ -176,6 +176,20 @@ def test_copy_check_counts_missing_and_extra_rows(spark, store):
         ("same", n, 0, 0), ("changed", n, 1, 1), ("none", 0, n, 0), ("twice", 2 * n, 0, n)}
 
 
+def test_copy_check_compares_single_rows_only_where_copies_differ(spark, monkeypatch):
+    def fact(*rows):
+        return spark.createDataFrame(rows, "a int, b int, c double")
+
+    one, two = (1, None, float("nan")), (2, 5, -0.0)
+    stored = fact(one, one, two, (None, 7, 1.0))
+    copies = {"swapped": fact(one, one, two, (7, None, 1.0)), "recounted": fact(one, two, two, (None, 7, 1.0))}
+    assert {tuple(r) for r in warehouse.check_copies(stored, copies).collect()} == {
+        ("swapped", 4, 1, 1), ("recounted", 4, 1, 1)}
+    monkeypatch.setattr(warehouse, "count_copies", None)
+    sound = {"sound": fact((None, 7, 1.0), (2, 5, 0.0), one, one)}
+    assert [tuple(r) for r in warehouse.check_copies(stored, sound).collect()] == [("sound", 4, 0, 0)]
+
+
 def test_landing_months_are_cleaned_by_their_own_month(spark, tmp_path):
     header = ",".join(TRIP_COLUMNS)
 
