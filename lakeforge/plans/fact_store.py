source_file_withdrawal: count rows per day first, compare rows only where counts agree

Symptom: withdrawing a file read the grouped trips seven times and shuffled every row of each touched day to find out which days change.
Evidence: with 3 million trips, 23.5 million rows read, 799 MB shuffled, 0.53 GB of temporary disk, 908 CPU seconds a GB.
Fix: rows per day, from one pass over the groups and one over the stored days, settle every day whose number of rows differs; only the others are compared row by row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 758 s, shuffle 7.86 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.80 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5274 -> 3156 s, shuffle 46.66 -> 32.93 GB, spill 5.11 -> 0.00 GB, read 28.22 -> 16.78 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 1052 -> 757 s, shuffle 7.84 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.80 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -8,7 +8,8 @@ them are written; a run that stopped in between is repaired by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,20 +115,26 @@ def withdraw_files(spark: SparkSession, trips_path: str, store: str, files: Sequ
     # One row per set of equal records of those dates, and whether a file that stays has it.
     groups = write_once(records.where(date.isin(*dates)).groupBy(*TRIP_COLUMNS)
                         .agg(F.max(~withdrawn).alias("stays")), "withdrawal")
-    # A broadcast here holds at most one row per date of the period.
-    lost = derive_fact(groups.where("not stays")).select(*PARTITION_COLUMNS).distinct()
-    wanted = derive_fact(groups.where("stays")).join(F.broadcast(lost), PARTITION_COLUMNS)
-    wanted = wanted.select(*read_store(spark, store).columns)
-    stored = _read_days(spark, store, [tuple(r) for r in lost.collect()])
-    changed = (count_copies(stored=stored, wanted=wanted).where("stored_copies <> wanted_copies")
-               .groupBy(*PARTITION_COLUMNS).count().drop("count").collect())
+    # Rows that each date losing any should hold: each set of equal records is one row of the fact.
+    due = {r["day"]: r["due"] for r in groups.groupBy(date.alias("day")).agg(
+        F.count_if("stays").alias("due"), F.bool_and("stays").alias("whole")).where("not whole").collect()}
+    wanted = derive_fact(groups.where("stays")).select(*read_store(spark, store).columns)
+
+    def stored(days: Iterable[datetime.date]) -> DataFrame:
+        return _read_days(spark, store, [day.timetuple()[:3] for day in days])
+
+    # A date with another number of rows has changed; only the others are compared row by row.
+    day = F.make_date(*PARTITION_COLUMNS)
+    held = {r["day"]: r["count"] for r in stored(due).groupBy(day.alias("day")).count().collect()}
+    alike = [d for d in due if held.get(d, 0) == due[d]]
+    differing = (count_copies(stored=stored(alike), wanted=wanted.where(day.isin(*alike)))
+                 .where("stored_copies <> wanted_copies").select(day).distinct().collect())
+    changed = [*(due.keys() - alike), *(r[0] for r in differing)]
     if changed:
-        replace_days(wanted.join(F.broadcast(spark.createDataFrame(changed, DAY_SCHEMA)),
-                                 PARTITION_COLUMNS).select(*wanted.columns), store)
-    left = {tuple(r) for r in wanted.select(*PARTITION_COLUMNS).distinct().collect()}
-    for day in {tuple(r) for r in changed} - left:
+        replace_days(wanted.where(day.isin(*changed)), store)
+    for emptied in (d for d in changed if not due[d]):
         (wanted.limit(0).drop(*PARTITION_COLUMNS).coalesce(1).write.mode("overwrite")
-         .parquet(_day_path(store, day)))
+         .parquet(_day_path(store, emptied.timetuple()[:3])))
     return read_store(spark, store)
 
 

@@ -8,6 +8,7 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
+from lakeforge.operators.relational import count_copies
 from lakeforge.plans import fact_store, landing_load, trip_fact, warehouse
 from lakeforge.sources.trips import TRIP_COLUMNS, TRIP_SCHEMA_DDL, read_raw_trips
 
@@ -110,6 +111,24 @@ def test_withdrawal_repairs_a_day_lost_by_a_stop(spark, store, tmp_path):
     assert sorted(fact_store.withdraw_files(spark, trips, store, ["a.csv"]).collect()) == sorted(want)
 
 
+def test_withdrawal_compares_rows_only_of_days_with_as_many_as_before(spark, store, tmp_path, monkeypatch):
+    trips, compared = str(tmp_path / "trips"), []
+
+    def watched(**sides):
+        compared.append({r.TripDay for side in sides.values() for r in side.collect()})
+        return count_copies(**sides)
+    monkeypatch.setattr(fact_store, "count_copies", watched)
+    want = fact_store.withdraw_files(spark, trips, store, ["a.csv"]).collect()
+    # One trip of day 2 is replaced by another, which leaves its number of rows as it was.
+    late = write_trips(spark, str(tmp_path / "late"), [("l.csv", 2, 7, 99.0, 1, 1), ("l.csv", 2, 8, 13.0, 1, 1)])
+    fact_store.merge_late_day(spark, late, store, day="2019-11-02")
+    files = day_files(store)
+    assert sorted(fact_store.withdraw_files(spark, trips, store, ["a.csv"]).collect()) == sorted(want)
+    after = day_files(store)
+    assert {d for d in after if after[d] != files[d]} == {"TripDay=2"}
+    assert compared == [set(), {1, 2}]
+
+
 @pytest.fixture
 def crowded(spark, store):
     rows = fact_store.read_store(spark, store)
