source_file_withdrawal: look for the file's dates only where the file is

Symptom: finding the dates of a withdrawn file read the whole raw table.
Evidence: with 3 million trips the query read 19.7 million rows, 3 million of them for these dates; the file comparison was wrapped so that it never reached the Parquet reader.
Fix: a plain comparison on the file name, which lets the reader skip row groups without the file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 758 s, shuffle 7.86 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.80 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5274 -> 3156 s, shuffle 46.66 -> 32.93 GB, spill 5.11 -> 0.00 GB, read 28.22 -> 16.78 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 1052 -> 757 s, shuffle 7.84 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.80 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -95,6 +95,11 @@ def day_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         anything & (F.col("stored_copies") != F.col("delivered_copies")))
 
 
+def records_of(records: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The records of some raw files; the scan skips parts of the table that hold none of them."""
+    return records.where(F.col("source_file").isin(*files))
+
+
 def withdraw_files(spark: SparkSession, trips_path: str, store: str, files: Sequence[str],
                    start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Take raw files back out of the stored fact; returns the whole stored fact.
@@ -110,7 +115,7 @@ def withdraw_files(spark: SparkSession, trips_path: str, store: str, files: Sequ
     records = q.apply_rules(read_raw_trips(spark, trips_path, keep=("source_file",)), rules)
     withdrawn = F.coalesce(F.col("source_file").isin(*files), F.lit(False))
     date = F.to_date("lpep_pickup_datetime")
-    dates = [r[0] for r in records.where(withdrawn).select(date).distinct().collect()]
+    dates = [r[0] for r in records_of(records, files).select(date).distinct().collect()]
 
     # One row per set of equal records of those dates, and whether a file that stays has it.
     groups = write_once(records.where(date.isin(*dates)).groupBy(*TRIP_COLUMNS)

@@ -129,6 +129,17 @@ def test_withdrawal_compares_rows_only_of_days_with_as_many_as_before(spark, sto
     assert compared == [set(), {1, 2}]
 
 
+def test_withdrawal_searches_only_parts_with_the_file_and_keeps_records_of_no_file(spark, store, tmp_path):
+    trips = str(tmp_path / "unnamed")
+    (spark.read.parquet(str(tmp_path / "trips"))
+     .withColumn("source_file", F.nullif("source_file", F.lit("b.csv"))).write.parquet(trips))
+    raw = spark.read.parquet(trips)
+    plan = fact_store.records_of(raw, ["a.csv"])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(source_file,a.csv)" in plan.split("PushedFilters")[1]
+    want = trip_fact.build_trip_fact(raw.where(~F.col("source_file").eqNullSafe("a.csv")))
+    assert same(fact_store.withdraw_files(spark, trips, store, ["a.csv"]), want)
+
+
 @pytest.fixture
 def crowded(spark, store):
     rows = fact_store.read_store(spark, store)
