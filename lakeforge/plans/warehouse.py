@@ -95,24 +95,30 @@ def check_copies(fact: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
     """Compare copies of the fact with it, row by row: rows, missing rows, extra rows.
 
     Equal rows each count. Every row of every copy is read and hashed, and the rows are compared
-    by digests of ``CHECKED_GROUPS`` groups first (``group_digests``). Where a digest differs,
-    the rows of that group are counted one by one. Sound copies so move no rows between tasks,
-    and nothing is written.
+    by digests of ``CHECKED_GROUPS`` groups first (``group_digests``). Where a copy's digests
+    differ, the rows of those groups are counted one by one, against those of a sound copy if
+    there is one. Sound copies so move no rows between tasks, and nothing is written.
     """
     sides = {"fact": fact, **{name: copy.select(*fact.columns) for name, copy in copies.items()}}
     # At most CHECKED_GROUPS rows per side.
     found = {(r["side"], r["row_group"]): tuple(r)[2:]
              for r in group_digests(CHECKED_GROUPS, **sides).collect()}
-    differing = [g for g in range(CHECKED_GROUPS) if len({found.get((side, g)) for side in sides}) > 1]
+    differing = {name: {g for g in range(CHECKED_GROUPS) if found.get((name, g)) != found.get(("fact", g))}
+                 for name in copies}
+    unsound = [name for name in copies if differing[name]]
     missing, extra = dict.fromkeys(copies, 0), dict.fromkeys(copies, 0)
-    if differing:
-        held = count_copies(**{side: df.where(row_group(df, CHECKED_GROUPS).isin(differing))
-                               for side, df in sides.items()})
-        more = {name: F.col(f"{name}_copies") - F.col("fact_copies") for name in copies}
-        sums = held.agg(*[F.sum(F.greatest(-more[name], F.lit(0))).alias(f"{name}_missing") for name in copies],
-                        *[F.sum(F.greatest(more[name], F.lit(0))).alias(f"{name}_extra") for name in copies]).first()
-        missing = {name: sums[f"{name}_missing"] for name in copies}
-        extra = {name: sums[f"{name}_extra"] for name in copies}
+    if unsound:
+        # A sound copy has the rows of the fact, which would have to be built again.
+        like_fact = next(name for name in reversed(sides) if name not in unsound)
+        again = {"fact": sides[like_fact], **{name: sides[name] for name in unsound}}
+        groups = set().union(*differing.values())
+        held = count_copies(**{side: df.where(row_group(df, CHECKED_GROUPS).isin(groups))
+                               for side, df in again.items()})
+        more = {name: F.col(f"{name}_copies") - F.col("fact_copies") for name in unsound}
+        sums = held.agg(*[F.sum(F.greatest(-more[name], F.lit(0))).alias(f"{name}_missing") for name in unsound],
+                        *[F.sum(F.greatest(more[name], F.lit(0))).alias(f"{name}_extra") for name in unsound]).first()
+        missing |= {name: sums[f"{name}_missing"] for name in unsound}
+        extra |= {name: sums[f"{name}_extra"] for name in unsound}
     rows = {name: sum(digest[0] for (side, _), digest in found.items() if side == name) for name in copies}
     return fact.sparkSession.createDataFrame(
         [(name, rows[name], missing[name], extra[name]) for name in copies],

@@ -206,6 +206,21 @@ def test_copy_check_counts_missing_and_extra_rows(spark, store):
         ("same", n, 0, 0), ("changed", n, 1, 1), ("none", 0, n, 0), ("twice", 2 * n, 0, n)}
 
 
+def test_copy_check_reads_sound_copies_and_the_source_once(spark, store, tmp_path, monkeypatch):
+    fact = trip_fact.build_trip_fact(read_raw_trips(spark, str(tmp_path / "trips")))
+    changed = warehouse.export_parquet(fact.withColumn("TotalAmount", F.lit(0.0)), str(tmp_path / "changed"))
+    again = {}
+
+    def watched(**sides):
+        again.update({name: df.inputFiles() for name, df in sides.items()})
+        return count_copies(**sides)
+    monkeypatch.setattr(warehouse, "count_copies", watched)
+    sound, n = fact_store.read_store(spark, store), fact.count()
+    report = warehouse.check_copies(fact, {"sound": sound, "changed": changed, "other": sound})
+    assert {tuple(r) for r in report.collect()} == {("sound", n, 0, 0), ("changed", n, n, n), ("other", n, 0, 0)}
+    assert set(again) == {"fact", "changed"} and set(again["fact"]) == set(sound.inputFiles())
+
+
 def test_copy_check_compares_single_rows_only_where_copies_differ(spark, monkeypatch):
     def fact(*rows):
         return spark.createDataFrame(rows, "a int, b int, c double")
